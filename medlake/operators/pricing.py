@@ -184,7 +184,7 @@ def enrich_prices(history: DataFrame, prices: DataFrame, ndcs_to_products: DataF
         .distinct()
         .withColumn("is_from_current_release", F.lit(True))
     )
-    products = ndcs_to_products.select(
+    products = one_product_per_code(ndcs_to_products).select(
         "ndc", "product_rxcui", "product_name", "product_tty", "clinical_product_rxcui", "clinical_product_name"
     )
     today_col = F.lit(today).cast("date") if not isinstance(today, Column) else today
@@ -262,3 +262,173 @@ def current_pack_cost(pack_sizes: DataFrame, history: DataFrame) -> DataFrame:
         "percent_change",
         "change_type",
     )
+
+
+def one_product_per_code(ndcs_to_products: DataFrame) -> DataFrame:
+    """Keep one product per package code (lowest product id by number, active first)."""
+    ranked = F.min(
+        F.struct(
+            F.col("product_rxcui").try_cast("decimal(38,0)").alias("n"),
+            F.col("product_rxcui").alias("v"),
+            (~F.col("active")).alias("inactive"),
+            (~F.col("prescribable")).alias("not_prescribable"),
+            F.struct(
+                "product_rxcui",
+                "product_name",
+                "product_tty",
+                "clinical_product_rxcui",
+                "clinical_product_name",
+                "clinical_product_tty",
+                "active",
+                "prescribable",
+            ).alias("row"),
+        )
+    )
+    return ndcs_to_products.groupBy("ndc").agg(ranked.alias("best")).select("ndc", "best.row.*")
+
+
+def retail_numeric(text: Column) -> Column:
+    """Numeric value of a retail price text such as '$8,580.23'."""
+    return F.regexp_replace(text, "[$,]", "").try_cast("decimal(16,6)")
+
+
+RETAIL_PACK = "decimal(38,10)"
+
+
+def _with_pack_columns(df: DataFrame) -> DataFrame:
+    return (
+        df.withColumn("nadac_per_pack", (F.col("nadac_per_unit") * F.col("total_product")).cast(PACK_COST))
+        .withColumn(
+            "mccpd_per_pack", (retail_numeric(F.col("mccpd_per_unit")) * F.col("total_product")).cast(RETAIL_PACK)
+        )
+        .withColumn(
+            "mccpd_per_billing_pack",
+            (retail_numeric(F.col("mccpd_per_billing_unit")) * F.col("total_product")).cast(RETAIL_PACK),
+        )
+    )
+
+
+def _retail(retail: DataFrame) -> DataFrame:
+    return retail.select(
+        "ndc",
+        F.col("unit_price").alias("mccpd_per_unit"),
+        F.col("unit_billing_price").alias("mccpd_per_billing_unit"),
+        F.col("medication_name").alias("mccpd_description"),
+    )
+
+
+def _sizes(pack_sizes: DataFrame) -> DataFrame:
+    return pack_sizes.where(F.col("ndc11").isNotNull()).select(
+        F.col("ndc11").alias("ndc"),
+        "total_product",
+        "innermost_unit",
+        "outermost_unit",
+        "packagedescription",
+    )
+
+
+def pack_pricing(current: DataFrame, retail: DataFrame, pack_sizes: DataFrame) -> DataFrame:
+    """Current unit and pack prices per package from the survey and the retail list."""
+    survey = current.select("ndc", "product_name", "nadac_per_unit", "nadac_description")
+    shop = _retail(retail)
+    codes = survey.select("ndc").unionByName(shop.select("ndc")).distinct()
+    joined = codes.join(survey, "ndc", "left").join(shop, "ndc", "left").join(_sizes(pack_sizes), "ndc", "left")
+    return _with_pack_columns(joined).select(
+        "ndc",
+        "product_name",
+        "nadac_per_unit",
+        "nadac_per_pack",
+        "mccpd_per_unit",
+        "mccpd_per_billing_unit",
+        "mccpd_per_pack",
+        "mccpd_per_billing_pack",
+        F.col("total_product").alias("pack_size"),
+        F.col("innermost_unit").alias("unit_of_measure"),
+        F.col("outermost_unit").alias("saleable_unit"),
+        F.col("packagedescription").alias("fda_package_description"),
+        "nadac_description",
+        "mccpd_description",
+    )
+
+
+def pack_pricing_history(history: DataFrame, retail: DataFrame, pack_sizes: DataFrame) -> DataFrame:
+    """Every survey interval with its pack price, plus retail prices, per package description."""
+    survey = history.select("ndc", "nadac_per_unit", "start_date", "end_date", "nadac_description")
+    shop = _retail(retail)
+    retail_only = shop.select("ndc").distinct().join(survey.select("ndc").distinct(), "ndc", "left_anti")
+    rows = survey.unionByName(retail_only, allowMissingColumns=True)
+    joined = rows.join(shop, "ndc", "left").join(_sizes(pack_sizes), "ndc", "left")
+    return _with_pack_columns(joined).select(
+        "ndc",
+        "nadac_per_unit",
+        "nadac_per_pack",
+        "start_date",
+        "end_date",
+        "mccpd_per_unit",
+        "mccpd_per_billing_unit",
+        "mccpd_per_pack",
+        "mccpd_per_billing_pack",
+        F.col("total_product").alias("pack_size"),
+        F.col("innermost_unit").alias("unit_of_measure"),
+        F.col("outermost_unit").alias("saleable_unit"),
+        F.col("packagedescription").alias("fda_package_description"),
+        "nadac_description",
+        "mccpd_description",
+    )
+
+
+# Load rules of survey lines, checked in this order; the first failing one is reported.
+VALIDATION_RULE_NAMES = ["bad_ndc", "no_description", "no_effective_date", "bad_price", "bad_as_of_date"]
+
+
+def _validation_rules() -> list[tuple[str, Column]]:
+    return [
+        ("bad_ndc", ~F.coalesce(F.col("ndc").rlike(r"^[0-9]{11}\z"), F.lit(False))),
+        ("no_description", F.col("ndc_description").isNull()),
+        ("no_effective_date", F.col("effective_date").isNull()),
+        ("bad_price", F.col("nadac_per_unit").isNull() | (F.col("nadac_per_unit") < 0)),
+        ("bad_as_of_date", F.col("as_of_date").isNull() | (F.col("as_of_date") < F.col("effective_date"))),
+    ]
+
+
+def _reason() -> Column:
+    reason = F.lit(None).cast("string")
+    for name, failed in reversed(_validation_rules()):
+        reason = F.when(failed, F.lit(name)).otherwise(reason)
+    return reason
+
+
+def validate_price_snapshots(prices: DataFrame) -> DataFrame:
+    """Incoming survey lines that break a load rule, with the first failing rule."""
+    return (
+        prices.withColumn("reason", _reason())
+        .where(F.col("reason").isNotNull())
+        .select("ndc", "as_of_date", "effective_date", F.col("nadac_per_unit").cast(PRICE), "reason")
+    )
+
+
+def valid_prices(prices: DataFrame) -> DataFrame:
+    """Incoming survey lines that pass every load rule."""
+    return prices.where(_reason().isNull())
+
+
+def approx_distinct_ndcs_by_labeler(prices: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct package codes per labeler (HyperLogLog++, mergeable across tasks)."""
+    return prices.groupBy(F.substring("ndc", 1, 5).alias("labeler")).agg(
+        F.approx_count_distinct("ndc", rsd=relative_error).cast("double").alias("approx_ndcs")
+    )
+
+
+def approx_price_quantiles(current: DataFrame, prices: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of current unit prices by unit and rate-setting class."""
+    latest = prices.where(F.col("ndc").isNotNull()).groupBy("ndc").agg(
+        F.max(
+            F.struct("as_of_date", "effective_date", "nadac_per_unit", "classification_for_rate_setting")
+        )["classification_for_rate_setting"].alias("classification_for_rate_setting")
+    )
+    joined = current.select("ndc", "pricing_unit", "nadac_per_unit").join(latest, "ndc", "left")
+    return joined.groupBy("pricing_unit", "classification_for_rate_setting").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("nadac_per_unit", 0.5, accuracy).cast("double").alias("p50"),
+        F.percentile_approx("nadac_per_unit", 0.9, accuracy).cast("double").alias("p90"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medlake.operators import directory as directory_ops
 from medlake.operators import ndc, packaging
 from medlake.sources.tables import read_table
 
@@ -61,3 +62,22 @@ def packaging_subparts(spark: SparkSession, folder: str) -> DataFrame:
 def pack_size(spark: SparkSession, folder: str) -> DataFrame:
     """Outermost container, units per package and innermost unit."""
     return packaging.pack_size(_packages(spark, folder))
+
+
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fda_products")
+
+
+def product_substances(spark: SparkSession, folder: str) -> DataFrame:
+    """Active substances of each product line, one row per position of the parallel lists."""
+    return directory_ops.product_substances(_products(spark, folder))
+
+
+def product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered pharmacologic classes of each product line."""
+    return directory_ops.product_classes(_products(spark, folder))
+
+
+def refresh_fda_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Package-level table of the three directories with normalized codes."""
+    return directory_ops.directory_packages(_packages(spark, folder), _products(spark, folder))

@@ -34,3 +34,57 @@ def current_pack_cost(spark: SparkSession, folder: str) -> DataFrame:
     sizes = packaging.pack_size(listed)
     history = pricing.price_history(_prices(spark, folder))
     return pricing.current_pack_cost(sizes, history)
+
+
+def _ndcs_to_products(spark: SparkSession, folder: str) -> DataFrame:
+    from medlake.operators import terminology
+
+    return terminology.ndcs_to_products(
+        read_table(spark, folder, "rxn_atoms"), read_table(spark, folder, "rxn_rels"), read_table(spark, folder, "rxn_attrs")
+    )
+
+
+def enrich_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price intervals with product, brand-or-generic, current-release and recency flags."""
+    prices = _prices(spark, folder)
+    return pricing.enrich_prices(pricing.price_history(prices), prices, _ndcs_to_products(spark, folder))
+
+
+def current_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Current acquisition cost of each package code."""
+    return pricing.current_prices(enrich_prices(spark, folder))
+
+
+def _retail(spark: SparkSession, folder: str) -> DataFrame:
+    from medlake.sources.responses import retail_prices
+
+    return retail_prices(read_table(spark, folder, "responses"))
+
+
+def pack_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    """Current unit and pack prices from the survey and the retail list."""
+    sizes = packaging.pack_size(read_table(spark, folder, "fda_packages"))
+    return pricing.pack_pricing(current_prices(spark, folder), _retail(spark, folder), sizes)
+
+
+def pack_pricing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every survey interval with its pack price, plus retail prices."""
+    sizes = packaging.pack_size(read_table(spark, folder, "fda_packages"))
+    return pricing.pack_pricing_history(pricing.price_history(_prices(spark, folder)), _retail(spark, folder), sizes)
+
+
+def validate_price_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey lines that break a load rule, with the rule."""
+    return pricing.validate_price_snapshots(_prices(spark, folder))
+
+
+def approx_distinct_ndcs_by_labeler(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct package codes per labeler."""
+    return pricing.approx_distinct_ndcs_by_labeler(_prices(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of current unit prices."""
+    prices = _prices(spark, folder)
+    current = pricing.price_history(prices).where("is_last_price")
+    return pricing.approx_price_quantiles(current, prices)
