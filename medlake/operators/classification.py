@@ -134,3 +134,129 @@ def lookup_worklists(atoms: DataFrame, classes: DataFrame, crosswalk: DataFrame)
         F.lit("snomed").alias("kind"), F.col("ui").alias("key")
     )
     return history.unionByName(lookups).unionByName(disease).unionByName(snomed).where(F.col("key").isNotNull()).distinct()
+
+
+# Administration routes of the daily-dose tables and the terminology dose forms
+# each covers: (route, dose form name).
+ROUTE_DOSE_FORMS = [
+    ("Chewing gum", "Chewing Gum"),
+    ("Inhal", "Dry Powder Inhaler"),
+    ("Inhal", "Inhalation Powder"),
+    ("Inhal", "Inhalation Solution"),
+    ("Inhal", "Inhalation Spray"),
+    ("Inhal", "Inhalation Suspension"),
+    ("Inhal", "Metered Dose Inhaler"),
+    ("Inhal.aerosol", "Inhalation Spray"),
+    ("Inhal.aerosol", "Metered Dose Inhaler"),
+    ("Inhal.powder", "Dry Powder Inhaler"),
+    ("Inhal.powder", "Inhalation Powder"),
+    ("Inhal.solution", "Inhalation Solution"),
+    ("N", "Metered Dose Nasal Spray"),
+    ("N", "Nasal Gel"),
+    ("N", "Nasal Inhalant"),
+    ("N", "Nasal Powder"),
+    ("N", "Nasal Solution"),
+    ("N", "Nasal Spray"),
+    ("N", "Nasal Suspension"),
+    ("N", "Powder for Nasal Solution"),
+    ("O", "Chewable Bar"),
+    ("O", "Chewable Extended Release Oral Tablet"),
+    ("O", "Chewable Tablet"),
+    ("O", "Delayed Release Oral Capsule"),
+    ("O", "Delayed Release Oral Granules"),
+    ("O", "Delayed Release Oral Tablet"),
+    ("O", "Disintegrating Oral Tablet"),
+    ("O", "Effervescent Oral Tablet"),
+    ("O", "Extended Release Oral Capsule"),
+    ("O", "Extended Release Oral Tablet"),
+    ("O", "Extended Release Suspension"),
+    ("O", "Granules for Oral Solution"),
+    ("O", "Granules for Oral Suspension"),
+    ("O", "Oral Capsule"),
+    ("O", "Oral Cream"),
+    ("O", "Oral Film"),
+    ("O", "Oral Foam"),
+    ("O", "Oral Gel"),
+    ("O", "Oral Granules"),
+    ("O", "Oral Lozenge"),
+    ("O", "Oral Paste"),
+    ("O", "Oral Pellet"),
+    ("O", "Oral Powder"),
+    ("O", "Oral Solution"),
+    ("O", "Oral Spray"),
+    ("O", "Oral Suspension"),
+    ("O", "Oral Tablet"),
+    ("O", "Oral Wafer"),
+    ("O", "Powder for Oral Solution"),
+    ("O", "Powder for Oral Suspension"),
+    ("O", "Tablet for Oral Suspension"),
+    ("P", "Auto-Injector"),
+    ("P", "Cartridge"),
+    ("P", "Injectable Solution"),
+    ("P", "Injectable Suspension"),
+    ("P", "Injection"),
+    ("P", "Intraperitoneal Solution"),
+    ("P", "Jet Injector"),
+    ("P", "Pen Injector"),
+    ("P", "Prefilled Syringe"),
+    ("R", "Enema"),
+    ("R", "Rectal Cream"),
+    ("R", "Rectal Foam"),
+    ("R", "Rectal Gel"),
+    ("R", "Rectal Ointment"),
+    ("R", "Rectal Solution"),
+    ("R", "Rectal Spray"),
+    ("R", "Rectal Suppository"),
+    ("SL", "Buccal Film"),
+    ("SL", "Buccal Tablet"),
+    ("SL", "Sublingual Film"),
+    ("SL", "Sublingual Powder"),
+    ("SL", "Sublingual Tablet"),
+    ("SL", "Sustained Release Buccal Tablet"),
+    ("SL", "Mucosal Spray"),
+    ("SL", "Mucous Membrane Topical Solution"),
+    ("TD", "Medicated Patch"),
+    ("TD", "Transdermal System"),
+    ("V", "Douche"),
+    ("V", "Vaginal Cream"),
+    ("V", "Vaginal Gel"),
+    ("V", "Vaginal Insert"),
+    ("V", "Vaginal Ointment"),
+    ("V", "Vaginal System"),
+    ("implant", "Drug Implant"),
+    ("implant", "Intrauterine System"),
+    ("s.c. implant", "Drug Implant"),
+    ("urethral", "Urethral Gel"),
+    ("urethral", "Urethral Suppository"),
+    ("oral aerosol", "Oral Spray"),
+]
+
+
+def ingredient_ddd(doses: DataFrame, atoms: DataFrame) -> DataFrame:
+    """Daily doses attached to classification atoms by code."""
+    atc = atoms.where(F.col("sab") == "ATC").select("rxcui", F.col("code").alias("atc_code"), F.col("str").alias("name"), "tty")
+    return doses.join(atc, "atc_code").select(
+        "rxcui", "atc_code", "name", "tty", "ddd", "uom", "adm_route", "note"
+    ).distinct()
+
+
+def product_ddd(hierarchy: DataFrame, doses: DataFrame, route_forms: DataFrame) -> DataFrame:
+    """Daily doses of clinical products through their ingredient components,
+    kept only where the dose's route fits the product's dose form."""
+    products = hierarchy.select(
+        "clinical_product_rxcui",
+        "clinical_product_name",
+        "clinical_product_tty",
+        "clinical_product_component_rxcui",
+        "dose_form_rxcui",
+        "dose_form_name",
+        "ingredient_rxcui",
+        "ingredient_name",
+        "ingredient_component_rxcui",
+        "ingredient_component_name",
+    ).distinct()
+    dose = doses.select(F.col("rxcui").alias("ingredient_component_rxcui"), "ddd", "uom", "adm_route", "note")
+    allowed = F.broadcast(route_forms.select(F.col("route").alias("adm_route"), F.col("form").alias("dose_form_name")))
+    return products.join(dose, "ingredient_component_rxcui").join(allowed, ["adm_route", "dose_form_name"], "left_semi").select(
+        *products.columns, "ddd", "uom", "adm_route", "note"
+    ).distinct()
