@@ -111,7 +111,18 @@ def price_history(prices: DataFrame) -> DataFrame:
     with the previous interval; first and last flags follow when each interval
     was last seen.
     """
-    intervals = price_intervals(prices)
+    return history_from_intervals(price_intervals(prices))
+
+
+def merge_intervals(intervals: DataFrame) -> DataFrame:
+    """Combine partial interval aggregates (the merge is idempotent: max of maxima)."""
+    return intervals.groupBy("ndc", "nadac_per_unit", "pricing_unit", "effective_date").agg(
+        F.max("last_seen").alias("last_seen"), F.max("latest").alias("latest")
+    )
+
+
+def history_from_intervals(intervals: DataFrame) -> DataFrame:
+    """Price history from interval aggregates (see ``price_history``)."""
     per_code = Window.partitionBy("ndc")
     newest = F.max(
         F.struct(
