@@ -1,0 +1,40 @@
+"""Split whole report files into records with the standard csv module.
+
+Runs in Python workers (shipped by value): one file per call, so quoted
+fields that span lines stay whole.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+
+import pyarrow as pa
+
+RECORDS = pa.schema([("file", pa.string()), ("line_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+
+
+def report_records(text: str, preamble_rows: int) -> list[list[str]]:
+    """Rows after the preamble and the first all-empty row that follows it."""
+    rows = list(csv.reader(io.StringIO(text)))
+    start = None
+    for i, row in enumerate(rows):
+        if i >= preamble_rows and all(not cell.strip() for cell in row):
+            start = i + 1
+            break
+    if start is None:
+        return []
+    return [row for row in rows[start:] if any(cell.strip() for cell in row)]
+
+
+def record_batches(preamble_rows: int):
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            out = []
+            for path, text in zip(cols["path"], cols["value"]):
+                for n, fields in enumerate(report_records(text or "", preamble_rows)):
+                    out.append({"file": path, "line_no": n, "fields": fields})
+            yield pa.RecordBatch.from_pylist(out, schema=RECORDS)
+
+    return run
