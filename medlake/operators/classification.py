@@ -55,16 +55,25 @@ def products_to_diseases(hierarchy: DataFrame, ingredients: DataFrame, crosswalk
         F.col("to_name").alias("disease_name"),
     )
     product_cols = ["clinical_product_rxcui", "clinical_product_name", "clinical_product_tty"]
-
-    def route(products: DataFrame, key: str, tty: str) -> DataFrame:
-        keyed = products.select(*product_cols, F.col(key).alias("via_ingredient_rxcui")).distinct()
-        return keyed.join(disease.where(F.col("via_ingredient_tty") == tty), "via_ingredient_rxcui")
-
-    routes = (
-        route(hierarchy, "ingredient_component_rxcui", "IN")
-        .unionByName(route(ingredients, "ingredient_rxcui", "MIN"))
-        .unionByName(route(hierarchy, "precise_ingredient_rxcui", "PIN"))
+    # Ingredient components (IN) and precise ingredients (PIN) come from one
+    # pass over the hierarchy; multiple ingredients (MIN) from the joined
+    # ingredient text of each product.
+    from_hierarchy = hierarchy.select(
+        *product_cols,
+        F.explode(
+            F.array(
+                F.struct(F.col("ingredient_component_rxcui").alias("via_ingredient_rxcui"), F.lit("IN").alias("tty")),
+                F.struct(F.col("precise_ingredient_rxcui").alias("via_ingredient_rxcui"), F.lit("PIN").alias("tty")),
+            )
+        ).alias("k"),
+    ).select(*product_cols, "k.via_ingredient_rxcui", "k.tty")
+    from_text = ingredients.select(
+        *product_cols, F.col("ingredient_rxcui").alias("via_ingredient_rxcui"), F.lit("MIN").alias("tty")
     )
+    keyed = from_hierarchy.unionByName(from_text).where(F.col("via_ingredient_rxcui").isNotNull()).distinct()
+    routes = keyed.join(
+        disease, (keyed.via_ingredient_rxcui == disease.via_ingredient_rxcui) & (keyed.tty == disease.via_ingredient_tty)
+    ).select(*product_cols, disease["*"])
     return routes.select(
         *product_cols,
         "via_ingredient_rxcui",

@@ -49,8 +49,8 @@ def concepts(atoms: DataFrame, *ttys: str) -> DataFrame:
 
 
 def concept_ids(atoms: DataFrame, *ttys: str) -> DataFrame:
-    """Distinct concept ids of the given term types."""
-    return atoms.where((F.col("sab") == "RXNORM") & F.col("tty").isin(*ttys)).select("rxcui").distinct()
+    """Concept ids of the given term types (repeats possible: use in semi joins, or de-duplicate)."""
+    return atoms.where((F.col("sab") == "RXNORM") & F.col("tty").isin(*ttys)).select("rxcui")
 
 
 def edges(rels: DataFrame, rela: str) -> DataFrame:
@@ -63,13 +63,19 @@ def edges(rels: DataFrame, rela: str) -> DataFrame:
 
 
 def typed_edges(rels: DataFrame, atoms: DataFrame, rela: str, a_ttys, b_ttys) -> DataFrame:
-    """Edges ``a -rela-> b`` whose ends are concepts of the given term types."""
-    out = edges(rels, rela)
+    """Distinct edges ``a -rela-> b`` whose ends are concepts of the given term types.
+
+    The semi joins run before the de-duplication, so a single shuffle remains;
+    term-type slices are small and adaptive execution broadcasts them.
+    """
+    out = rels.where((F.col("sab") == "RXNORM") & (F.col("rela") == rela)).select(
+        F.col("rxcui2").alias("a"), F.col("rxcui1").alias("b")
+    )
     if a_ttys:
         out = out.join(concept_ids(atoms, *a_ttys).withColumnRenamed("rxcui", "a"), "a", "left_semi")
     if b_ttys:
         out = out.join(concept_ids(atoms, *b_ttys).withColumnRenamed("rxcui", "b"), "b", "left_semi")
-    return out
+    return out.distinct()
 
 
 def lowest_by_number(col: str) -> Column:
@@ -114,7 +120,7 @@ def product_component_links(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     """Packs linked to the drugs they contain; other products linked to themselves."""
 
     def side(name: str, product_ttys, pack_tty: str, member_ttys) -> DataFrame:
-        products = concept_ids(atoms, *product_ttys)
+        products = concept_ids(atoms, *product_ttys).distinct()
         contains = typed_edges(rels, atoms, "contains", (pack_tty,), member_ttys)
         linked = products.join(contains, products.rxcui == contains.a, "left")
         return linked.select(
@@ -175,8 +181,7 @@ def clinical_components(atoms: DataFrame, rels: DataFrame) -> DataFrame:
 def brand_components(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     """Branded drug components with their clinical component and brand name."""
     members = typed_edges(rels, atoms, "contains", ("BPCK",), ("SBD", "SCD")).select(F.col("b").alias("rxcui"))
-    sbd_ids = concept_ids(atoms, "SBD")
-    component_ids = sbd_ids.unionByName(members).distinct()
+    component_ids = concept_ids(atoms, "SBD").unionByName(members)
     component_atoms = concepts(atoms, "SBD", "SCD").join(component_ids, "rxcui", "left_semi")
     trade = typed_edges(rels, atoms, "tradename_of", ("SBD",), ("SCD",))
     brand = typed_edges(rels, atoms, "has_ingredient", ("SBD",), ("BN",))
@@ -223,7 +228,7 @@ def brands(atoms: DataFrame, rels: DataFrame) -> DataFrame:
 
 def ingredient_components(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     """Multiple-ingredient concepts split into their parts; other ingredients map to themselves."""
-    ingredients = concept_ids(atoms, "IN", "MIN")
+    ingredients = concept_ids(atoms, "IN", "MIN").distinct()
     parts = typed_edges(rels, atoms, "has_part", ("MIN",), ("IN",))
     links = (
         ingredients.join(parts, ingredients.rxcui == parts.a, "left")
