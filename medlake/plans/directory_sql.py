@@ -188,3 +188,44 @@ FROM ranked a JOIN ranked b
   ON a.ndc11 IS NOT DISTINCT FROM b.ndc11 AND a.packagedescription = b.packagedescription
 WHERE a.component_line = 1 AND b.component_line = b.last_line
 """
+
+PRODUCT_SUBSTANCES_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM fda_products
+  WHERE substancename IS NOT NULL AND active_numerator_strength IS NOT NULL AND active_ingred_unit IS NOT NULL
+), lists AS (
+  SELECT directory, productid, string_split(substancename, '; ') AS s, string_split(active_numerator_strength, '; ') AS n,
+         string_split(active_ingred_unit, '; ') AS u
+  FROM rows
+), numbered AS (
+  SELECT *, unnest(generate_series(1, least(len(s), len(n), len(u)))) AS i FROM lists
+)
+SELECT DISTINCT directory, productid, CAST(i AS INTEGER) AS substance_line, s[i] AS substancename, n[i] AS strength, u[i] AS unit
+FROM numbered
+"""
+
+PRODUCT_CLASSES_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM fda_products WHERE pharm_classes IS NOT NULL AND pharm_classes <> ''
+), tokens AS (
+  SELECT directory, productid, list_sort(string_split(pharm_classes, ','), 'DESC') AS t FROM rows
+), numbered AS (
+  SELECT directory, productid, t, unnest(generate_series(1, len(t))) AS i FROM tokens
+)
+SELECT directory, productid, CAST(i AS INTEGER) AS class_line,
+  CASE WHEN strpos(t[i], '[') > 0 THEN trim(split_part(t[i], '[', 1)) ELSE trim(t[i]) END AS class_name,
+  CASE WHEN strpos(t[i], '[') > 0 THEN split_part(substr(t[i], strpos(t[i], '[') + 1), ']', 1) END AS class_type
+FROM numbered
+"""
+
+REFRESH_FDA_DIRECTORY_SQL = f"""
+SELECT pk.directory, pk.productid, pk.productndc, pk.ndcpackagecode, {ndc11_sql('pk.ndcpackagecode')} AS ndc11,
+  pk.packagedescription, pk.startmarketingdate AS package_startmarketingdate,
+  pk.endmarketingdate AS package_endmarketingdate, pk.ndc_exclude_flag AS package_ndc_exclude_flag, pk.sample_package,
+  pr.producttypename, pr.proprietaryname, pr.proprietarynamesuffix, pr.nonproprietaryname, pr.dosageformname,
+  pr.routename, pr.startmarketingdate AS product_startmarketingdate, pr.endmarketingdate AS product_endmarketingdate,
+  pr.marketingcategoryname, pr.applicationnumber, pr.labelername, pr.substancename, pr.active_numerator_strength,
+  pr.active_ingred_unit, pr.pharm_classes, pr.deaschedule, pr.ndc_exclude_flag AS product_ndc_exclude_flag
+FROM (SELECT DISTINCT * FROM fda_packages) pk
+LEFT JOIN fda_products pr ON pr.directory = pk.directory AND pr.productid = pk.productid
+"""

@@ -71,3 +71,105 @@ SELECT s.ndc11, s.packagedescription, s.total_product, s.innermost_unit, s.outer
        h.dollar_change, h.percent_change, h.change_type
 FROM sizes s JOIN history h ON h.ndc = s.ndc11 AND h.is_last_price
 """
+
+VALIDATE_PRICE_SNAPSHOTS_SQL = """
+SELECT ndc, as_of_date, effective_date, CAST(nadac_per_unit AS DECIMAL(12,5)) AS nadac_per_unit,
+  CASE WHEN ndc IS NULL OR NOT regexp_full_match(ndc, '[0-9]{11}') THEN 'bad_ndc'
+       WHEN ndc_description IS NULL THEN 'no_description'
+       WHEN effective_date IS NULL THEN 'no_effective_date'
+       WHEN nadac_per_unit IS NULL OR nadac_per_unit < 0 THEN 'bad_price'
+       ELSE 'bad_as_of_date' END AS reason
+FROM nadac_prices
+WHERE ndc IS NULL OR NOT regexp_full_match(ndc, '[0-9]{11}') OR ndc_description IS NULL OR effective_date IS NULL
+   OR nadac_per_unit IS NULL OR nadac_per_unit < 0 OR as_of_date IS NULL OR as_of_date < effective_date
+"""
+
+
+def _enriched(base_cte: str) -> str:
+    return f"""WITH {_HISTORY_CTE}, {base_cte},
+one_product AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ndc ORDER BY TRY_CAST(product_rxcui AS DECIMAL(38,0)) NULLS FIRST,
+      product_rxcui NULLS FIRST, (NOT active) NULLS FIRST, (NOT prescribable) NULLS FIRST, product_name NULLS FIRST,
+      product_tty NULLS FIRST, clinical_product_rxcui NULLS FIRST, clinical_product_name NULLS FIRST,
+      clinical_product_tty NULLS FIRST) AS rn
+    FROM ndcs_to_products) WHERE rn = 1),
+current_release AS (
+  SELECT DISTINCT ndc, nadac_per_unit, effective_date FROM nadac_prices
+  WHERE as_of_date = (SELECT max(as_of_date) FROM nadac_prices)),
+enriched AS (
+  SELECT h.*, p.product_rxcui, p.product_name, p.product_tty, p.clinical_product_rxcui, p.clinical_product_name,
+    CASE WHEN p.product_tty IN ('SCD', 'GPCK') THEN 'generic' WHEN p.product_tty IN ('SBD', 'BPCK') THEN 'brand'
+         ELSE 'unknown' END AS brand_vs_generic,
+    EXISTS (SELECT 1 FROM current_release c WHERE c.ndc = h.ndc AND c.nadac_per_unit = h.nadac_per_unit
+            AND c.effective_date = h.start_date) AS is_from_current_release,
+    h.end_date >= DATE '2026-01-05' - 30 AS is_within_30_days,
+    h.end_date >= DATE '2026-01-05' - 60 AS is_within_60_days,
+    h.end_date >= DATE '2026-01-05' - 90 AS is_within_90_days,
+    h.end_date >= DATE '2026-01-05' - 180 AS is_within_180_days,
+    h.end_date >= DATE '2026-01-05' - 365 AS is_within_365_days
+  FROM history h LEFT JOIN one_product p ON p.ndc = h.ndc)"""
+
+
+def _terminology_base() -> str:
+    from medlake.plans.terminology_sql import _BASE
+
+    return _BASE.strip().rstrip(",")
+
+
+ENRICH_PRICES_SQL = _enriched(_terminology_base()) + "\nSELECT * FROM enriched"
+
+CURRENT_PRICES_SQL = _enriched(_terminology_base()) + """
+SELECT ndc, nadac_description, nadac_per_unit, pricing_unit, start_date, end_date, product_rxcui, product_name,
+       brand_vs_generic, is_from_current_release, is_within_30_days
+FROM enriched WHERE is_last_price
+"""
+
+_RETAIL_CTE = """
+retail AS (
+  SELECT DISTINCT r.ndc, r.medication_name, r.unit_price, r.unit_billing_price FROM (
+    SELECT unnest(json_transform(body, '{"results": [{"ndc": "VARCHAR", "medication_name": "VARCHAR",
+      "unit_price": "VARCHAR", "unit_billing_price": "VARCHAR"}]}').results) AS r
+    FROM responses WHERE source = 'retail' AND http_status = 200 AND body IS NOT NULL))"""
+
+_SIZES_CTE = """
+sizes AS (
+  SELECT a.ndc11 AS ndc, a.total_product, a.outer_unit AS outermost_unit,
+         CASE WHEN strpos(b.inner_unit, 'KIT ') > 0 THEN 'KIT' ELSE b.inner_unit END AS innermost_unit,
+         a.packagedescription
+  FROM components a JOIN components b ON a.ndc11 = b.ndc11 AND a.packagedescription = b.packagedescription
+  WHERE a.component_line = 1 AND a.ndc11 IS NOT NULL
+    AND b.component_line = (SELECT max(component_line) FROM components c
+                            WHERE c.ndc11 = a.ndc11 AND c.packagedescription = a.packagedescription))"""
+
+
+def _retail_value(col: str) -> str:
+    return f"TRY_CAST(replace(replace({col}, '$', ''), ',', '') AS DECIMAL(16,6))"
+
+
+PACK_PRICING_SQL = _enriched(_terminology_base()) + f""", {_COMPONENTS_CTE}, {_RETAIL_CTE}, {_SIZES_CTE},
+survey AS (SELECT ndc, product_name, nadac_per_unit, nadac_description FROM enriched WHERE is_last_price),
+codes AS (SELECT ndc FROM survey UNION SELECT ndc FROM retail)
+SELECT c.ndc, s.product_name, s.nadac_per_unit,
+  CAST(s.nadac_per_unit * z.total_product AS DECIMAL(38,13)) AS nadac_per_pack,
+  r.unit_price AS mccpd_per_unit, r.unit_billing_price AS mccpd_per_billing_unit,
+  CAST({_retail_value('r.unit_price')} * z.total_product AS DECIMAL(38,10)) AS mccpd_per_pack,
+  CAST({_retail_value('r.unit_billing_price')} * z.total_product AS DECIMAL(38,10)) AS mccpd_per_billing_pack,
+  z.total_product AS pack_size, z.innermost_unit AS unit_of_measure, z.outermost_unit AS saleable_unit,
+  z.packagedescription AS fda_package_description, s.nadac_description, r.medication_name AS mccpd_description
+FROM codes c LEFT JOIN survey s ON s.ndc = c.ndc LEFT JOIN retail r ON r.ndc = c.ndc LEFT JOIN sizes z ON z.ndc = c.ndc
+"""
+
+PACK_PRICING_HISTORY_SQL = f"""WITH {_HISTORY_CTE}, {_COMPONENTS_CTE}, {_RETAIL_CTE}, {_SIZES_CTE},
+rows AS (
+  SELECT ndc, nadac_per_unit, start_date, end_date, nadac_description FROM history
+  UNION ALL
+  SELECT DISTINCT ndc, NULL, NULL, NULL, NULL FROM retail WHERE ndc NOT IN (SELECT ndc FROM history))
+SELECT w.ndc, w.nadac_per_unit, CAST(w.nadac_per_unit * z.total_product AS DECIMAL(38,13)) AS nadac_per_pack,
+  w.start_date, w.end_date, r.unit_price AS mccpd_per_unit, r.unit_billing_price AS mccpd_per_billing_unit,
+  CAST({_retail_value('r.unit_price')} * z.total_product AS DECIMAL(38,10)) AS mccpd_per_pack,
+  CAST({_retail_value('r.unit_billing_price')} * z.total_product AS DECIMAL(38,10)) AS mccpd_per_billing_pack,
+  z.total_product AS pack_size, z.innermost_unit AS unit_of_measure, z.outermost_unit AS saleable_unit,
+  z.packagedescription AS fda_package_description, w.nadac_description, r.medication_name AS mccpd_description
+FROM rows w LEFT JOIN retail r ON r.ndc = w.ndc LEFT JOIN sizes z ON z.ndc = w.ndc
+"""
