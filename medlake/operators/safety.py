@@ -266,12 +266,12 @@ def recalled_price_changes(recall_text_ndcs: DataFrame, recall_json_ndcs: DataFr
             & (F.col("end_date") >= F.date_sub("recall_initiation_date", 1))
         )
         .groupBy("recall_number", "ndc11")
-        .agg(F.max_by("nadac_per_unit", "start_date").alias("price_before"))
+        .agg(F.max(F.struct("start_date", "nadac_per_unit"))["nadac_per_unit"].alias("price_before"))
     )
     after = (
         priced.where("is_last_price")
         .groupBy("ndc11")
-        .agg(F.max_by("nadac_per_unit", "start_date").alias("price_after"))
+        .agg(F.max(F.struct("start_date", "nadac_per_unit"))["nadac_per_unit"].alias("price_after"))
     )
     return (
         base.join(before, ["recall_number", "ndc11"], "left")
