@@ -64,3 +64,40 @@ def label_panel_ndcs(spark: SparkSession, folder: str) -> DataFrame:
 def ndcs_to_label_images(spark: SparkSession, folder: str) -> DataFrame:
     """Label images linked to package codes."""
     return ops.ndcs_to_label_images(_extracted(spark, folder))
+
+
+def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: str, mismatch_path: str) -> DataFrame:
+    """Unpack daily label archives, parse each new document once and append it to the label table.
+
+    A document is new when its file name is not yet in the table, so a rerun
+    after a stop adds every document exactly once.  Documents whose set id
+    differs from the one named by their archive are written to
+    ``mismatch_path`` instead.  Returns the ingested documents of the table.
+    """
+    from pyspark.sql import functions as F
+
+    from medlake.sources.archives import unpack_archives
+    from medlake.streaming.tables import read_or_empty
+
+    members = unpack_archives(spark, archive_path, "*.xml").select(
+        F.col("container").alias("zip_file"),
+        F.element_at(F.split("member", "/"), -1).alias("xml_file"),
+        F.col("content").alias("xml_content"),
+    )
+    parsed = src.parse_labels(members).where(F.col("parse_error").isNull())
+    existing = read_or_empty(spark, table_path, parsed.schema)
+    fresh = parsed.join(existing.select("xml_file"), "xml_file", "left_anti")
+    fresh = fresh.checkpoint()
+    matching = F.col("set_id") == F.col("archive_set_id")
+    fresh.where(~matching | F.col("archive_set_id").isNull()).write.mode("append").parquet(mismatch_path)
+    fresh.where(matching).write.mode("append").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    return table.select(
+        "zip_file",
+        F.col("archive_set_id").alias("set_id"),
+        "xml_file",
+        "document_id",
+        "version_number",
+        F.size("ndcs").cast("int").alias("n_ndcs"),
+        F.size("panels").cast("int").alias("n_panels"),
+    )

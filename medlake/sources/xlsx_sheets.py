@@ -1,0 +1,83 @@
+"""Read sheet rows of .xlsx workbooks with zipfile and ElementTree (worker side).
+
+Shipped to executors by value.  Every cell comes back as text: shared and
+inline strings as written, numbers and booleans as their stored value.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import xml.etree.ElementTree as ET
+import zipfile
+
+import pyarrow as pa
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+ROWS = pa.schema([("file", pa.string()), ("row_index", pa.int64()), ("cells", pa.list_(pa.string()))])
+
+
+def _column_number(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ET.fromstring(book.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{MAIN}t")) for si in root.findall(f"{MAIN}si")]
+
+
+def _sheet_path(book: zipfile.ZipFile, sheet: str | None) -> str:
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    sheets = workbook.findall(f"{MAIN}sheets/{MAIN}sheet")
+    chosen = sheets[0] if sheet is None else next(s for s in sheets if s.get("name") == sheet)
+    rel_id = chosen.get(f"{REL}id")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall(f"{PKG_REL}Relationship") if r.get("Id") == rel_id)
+    return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+
+
+def sheet_rows(data: bytes, sheet: str | None = None) -> list[tuple[int, list[str | None]]]:
+    """(0-based row index, cell texts) of one sheet; missing cells are None."""
+    with zipfile.ZipFile(io.BytesIO(data)) as book:
+        shared = _shared_strings(book)
+        root = ET.fromstring(book.read(_sheet_path(book, sheet)))
+    out = []
+    for row in root.iter(f"{MAIN}row"):
+        index = int(row.get("r")) - 1
+        cells: dict[int, str | None] = {}
+        for c in row.findall(f"{MAIN}c"):
+            kind = c.get("t")
+            if kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{MAIN}t"))
+            else:
+                v = c.find(f"{MAIN}v")
+                value = None if v is None else v.text
+                if kind == "s" and value is not None:
+                    value = shared[int(value)]
+            cells[_column_number(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        out.append((index, [cells.get(i) for i in range(width)]))
+    return out
+
+
+def row_batches(sheet: str | None):
+    def run(batches):
+        for batch in batches:
+            cols = batch.to_pydict()
+            rows = []
+            for path, content in zip(cols["path"], cols["content"]):
+                for index, cells in sheet_rows(content, sheet):
+                    rows.append({"file": path, "row_index": index, "cells": cells})
+            yield pa.RecordBatch.from_pylist(rows, schema=ROWS)
+
+    return run
