@@ -15,7 +15,7 @@ from medlake.functions.ndc import (
     ndc_in_format,
     ndc_to_11,
 )
-from medlake.session import checkpoint_dir
+from medlake.session import write_checkpoint
 
 
 def classify_ndcs(packages: DataFrame) -> DataFrame:
@@ -99,8 +99,6 @@ def package_containment_closure(associations: DataFrame) -> DataFrame:
     is checkpointed to the shared checkpoint folder, keeping the plan small and
     letting a lost executor recompute only the last round.
     """
-    spark = associations.sparkSession
-    checkpoint_dir(spark)
     edges = (
         associations.where(
             F.col("outer_ndc11").isNotNull()
@@ -109,11 +107,11 @@ def package_containment_closure(associations: DataFrame) -> DataFrame:
         )
         .select(F.col("outer_ndc11").alias("src"), F.col("ndc11").alias("dst"))
         .distinct()
-        .checkpoint()
     )
-    reached = edges.select(
-        F.col("src").alias("outer_ndc11"), F.col("dst").alias("inner_ndc11"), F.lit(1).alias("depth")
-    ).checkpoint()
+    edges = write_checkpoint(edges)
+    reached = write_checkpoint(
+        edges.select(F.col("src").alias("outer_ndc11"), F.col("dst").alias("inner_ndc11"), F.lit(1).alias("depth"))
+    )
     frontier = reached
     depth = 1
     while True:
@@ -124,11 +122,11 @@ def package_containment_closure(associations: DataFrame) -> DataFrame:
             .select(F.col("f.outer_ndc11"), F.col("e.dst").alias("inner_ndc11"))
             .distinct()
         )
-        new = step.join(reached, ["outer_ndc11", "inner_ndc11"], "left_anti").withColumn(
-            "depth", F.lit(depth)
-        ).checkpoint()
+        new = write_checkpoint(
+            step.join(reached, ["outer_ndc11", "inner_ndc11"], "left_anti").withColumn("depth", F.lit(depth))
+        )
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint()
+        reached = write_checkpoint(reached.unionByName(new))
         frontier = new
     return reached.select("outer_ndc11", "inner_ndc11", F.col("depth").cast("int"))

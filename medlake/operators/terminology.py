@@ -674,3 +674,23 @@ def atc_hierarchy(atoms: DataFrame, attrs: DataFrame) -> DataFrame:
         "ingredient_name",
         "ingredient_tty",
     ).distinct()
+
+
+def _current_display_terms(rxterms: DataFrame) -> DataFrame:
+    return rxterms.where(F.col("suppress_for").isNull() & F.col("is_retired").isNull())
+
+
+def display_names(rxterms: DataFrame) -> DataFrame:
+    """Distinct display names and their synonyms of current display terms."""
+    return _current_display_terms(rxterms).select(
+        F.col("display_name").alias("name"), F.col("display_name_synonym").alias("synonyms")
+    ).distinct()
+
+
+def display_strengths(rxterms: DataFrame) -> DataFrame:
+    """Distinct (concept, display name, strength and dose form) of current display terms."""
+    return _current_display_terms(rxterms).select(
+        "rxcui",
+        F.col("display_name").alias("name"),
+        F.concat(F.col("strength"), F.lit(" "), F.col("new_dose_form")).alias("strength"),
+    ).distinct()

@@ -76,6 +76,7 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
     """
     from pyspark.sql import functions as F
 
+    from medlake.session import write_checkpoint
     from medlake.sources.archives import unpack_archives
     from medlake.streaming.tables import read_or_empty
 
@@ -87,7 +88,7 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
     parsed = src.parse_labels(members).where(F.col("parse_error").isNull())
     existing = read_or_empty(spark, table_path, parsed.schema)
     fresh = parsed.join(existing.select("xml_file"), "xml_file", "left_anti")
-    fresh = fresh.checkpoint()
+    fresh = write_checkpoint(fresh)
     matching = F.col("set_id") == F.col("archive_set_id")
     fresh.where(~matching | F.col("archive_set_id").isNull()).write.mode("append").parquet(mismatch_path)
     fresh.where(matching).write.mode("append").parquet(table_path)

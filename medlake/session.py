@@ -44,3 +44,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def write_checkpoint(df):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before it) and
+    gives the result fresh column identities, which iterative jobs need when
+    they join a table with what was derived from it.
+    """
+    import os
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

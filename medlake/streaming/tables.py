@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from medlake.session import checkpoint_dir
+from medlake.session import write_checkpoint
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -34,5 +34,4 @@ def overwrite_buckets(df: DataFrame, path: str) -> None:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage, so the
     tables it was read from can be overwritten next."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_checkpoint(df)
