@@ -39,12 +39,12 @@ def recall_ndcs_from_json(recalls: DataFrame) -> DataFrame:
 def flag_substances(substances: DataFrame, gluten: DataFrame, dyes: DataFrame) -> DataFrame:
     """Registry rows with gluten and dye flags (null, never false, when not listed).
 
-    ``gluten`` and ``dyes`` are curated lists with a ``unii`` column; they are
-    small reference lists and are broadcast.
+    ``gluten`` and ``dyes`` are lists with a ``unii`` column; adaptive
+    execution broadcasts them when they are small.
     """
     g = gluten.select("unii").distinct().withColumn("is_gluten", F.lit(True))
     d = dyes.select("unii").distinct().withColumn("is_dye", F.lit(True))
-    out = substances.join(F.broadcast(g), "unii", "left").join(F.broadcast(d), "unii", "left")
+    out = substances.join(g, "unii", "left").join(d, "unii", "left")
     return out.select(
         "unii",
         "display_name",
@@ -130,7 +130,7 @@ def products_to_inactive_ingredients(label_substances: DataFrame, substances: Da
         "lookup_unii", F.when(has_code, F.col("inactive_ingredient_unii")).otherwise(F.col("rxcui_unii"))
     )
     joined = keyed.join(registry, keyed.lookup_unii == registry.fda_unii_code, "left").join(
-        F.broadcast(preservative_rns), "rn", "left"
+        preservative_rns, "rn", "left"
     )
     return joined.groupBy(
         "ndc9",
