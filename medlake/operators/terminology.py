@@ -62,19 +62,23 @@ def edges(rels: DataFrame, rela: str) -> DataFrame:
     )
 
 
-def typed_edges(rels: DataFrame, atoms: DataFrame, rela: str, a_ttys, b_ttys) -> DataFrame:
-    """Distinct edges ``a -rela-> b`` whose ends are concepts of the given term types.
+def concept_types(atoms: DataFrame) -> DataFrame:
+    """(rxcui, tty) of every terminology atom.  Every typed edge joins this same
+    table, so within one plan its broadcast (or shuffle) is built once and reused."""
+    return atoms.where(F.col("sab") == "RXNORM").select("rxcui", "tty")
 
-    The semi joins run before the de-duplication, so a single shuffle remains;
-    term-type slices are small and adaptive execution broadcasts them.
-    """
+
+def typed_edges(rels: DataFrame, atoms: DataFrame, rela: str, a_ttys, b_ttys) -> DataFrame:
+    """Distinct edges ``a -rela-> b`` whose ends are concepts of the given term types."""
     out = rels.where((F.col("sab") == "RXNORM") & (F.col("rela") == rela)).select(
         F.col("rxcui2").alias("a"), F.col("rxcui1").alias("b")
     )
     if a_ttys:
-        out = out.join(concept_ids(atoms, *a_ttys).withColumnRenamed("rxcui", "a"), "a", "left_semi")
+        ta = concept_types(atoms).alias("ta")
+        out = out.join(ta, out["a"] == F.col("ta.rxcui")).where(F.col("ta.tty").isin(*a_ttys)).select(out["a"], out["b"])
     if b_ttys:
-        out = out.join(concept_ids(atoms, *b_ttys).withColumnRenamed("rxcui", "b"), "b", "left_semi")
+        tb = concept_types(atoms).alias("tb")
+        out = out.join(tb, out["b"] == F.col("tb.rxcui")).where(F.col("tb.tty").isin(*b_ttys)).select(out["a"], out["b"])
     return out.distinct()
 
 
@@ -398,16 +402,20 @@ def hcpcs_products(atoms: DataFrame, attrs: DataFrame) -> DataFrame:
 
 
 def _named(atoms: DataFrame, ttys, prefix: str) -> DataFrame:
-    """Concept id, name and term type of the given term types, columns prefixed."""
-    return (
-        concepts(atoms, *ttys)
-        .groupBy("rxcui")
-        .agg(F.min(F.struct("name", "tty")).alias("p"))
-        .select(
-            F.col("rxcui").alias(f"{prefix}_rxcui"),
-            F.col("p.name").alias(f"{prefix}_name"),
-            F.col("p.tty").alias(f"{prefix}_tty"),
-        )
+    """Concept id, name and term type of the given term types, columns prefixed.
+
+    Built from one per-(concept, term type) name table shared by every call,
+    so a plan that names several kinds shuffles the atoms once.
+    """
+    names = (
+        atoms.where(F.col("sab") == "RXNORM")
+        .groupBy("rxcui", "tty")
+        .agg(F.min("str").alias("name"))
+    )
+    return names.where(F.col("tty").isin(*ttys)).select(
+        F.col("rxcui").alias(f"{prefix}_rxcui"),
+        F.col("name").alias(f"{prefix}_name"),
+        F.col("tty").alias(f"{prefix}_tty"),
     )
 
 
