@@ -258,23 +258,16 @@ def recalled_price_changes(recall_text_ndcs: DataFrame, recall_json_ndcs: DataFr
         ).alias("recall_initiation_date"),
     ).where(F.col("recall_initiation_date").isNotNull()).dropDuplicates(["recall_number"])
     priced = history.select(F.col("ndc").alias("ndc11"), "nadac_per_unit", "start_date", "end_date", "is_last_price")
-    base = pairs.join(dated, "recall_number").join(priced.select("ndc11").distinct(), "ndc11", "left_semi")
-    before = (
-        base.join(priced, "ndc11")
-        .where(
-            (F.col("start_date") <= F.date_sub("recall_initiation_date", 1))
-            & (F.col("end_date") >= F.date_sub("recall_initiation_date", 1))
-        )
-        .groupBy("recall_number", "ndc11")
-        .agg(F.max(F.struct("start_date", "nadac_per_unit"))["nadac_per_unit"].alias("price_before"))
-    )
-    after = (
-        priced.where("is_last_price")
-        .groupBy("ndc11")
-        .agg(F.max(F.struct("start_date", "nadac_per_unit"))["nadac_per_unit"].alias("price_after"))
-    )
+    # One join with the price intervals; both prices come from one aggregation.
+    joined = pairs.join(dated, "recall_number").join(priced, "ndc11")
+    day_before = F.date_sub("recall_initiation_date", 1)
+    covers = (F.col("start_date") <= day_before) & (F.col("end_date") >= day_before)
+    interval = F.struct("start_date", "nadac_per_unit")
     return (
-        base.join(before, ["recall_number", "ndc11"], "left")
-        .join(after, "ndc11", "left")
+        joined.groupBy("recall_number", "ndc11", "recall_initiation_date")
+        .agg(
+            F.max(F.when(covers, interval))["nadac_per_unit"].alias("price_before"),
+            F.max(F.when(F.col("is_last_price"), interval))["nadac_per_unit"].alias("price_after"),
+        )
         .select("recall_number", "ndc11", "recall_initiation_date", "price_before", "price_after")
     )
