@@ -142,25 +142,35 @@ def label_panel_ndcs(extracted: DataFrame) -> DataFrame:
     return kept.select("document_id", "set_id", "panel_line", "ndc", rank.cast("int").alias("ndc_rank"))
 
 
-def ndcs_to_label_images(extracted: DataFrame) -> DataFrame:
-    """Label images linked to package codes by panel position or by the code in the file name."""
+def images_by_position(extracted: DataFrame) -> DataFrame:
+    """(set_id, ndc, image): the image of rank n in a panel with the valid panel code of rank n."""
     images = label_panel_images(extracted)
     panel_codes = label_panel_ndcs(extracted)
-    by_position = images.join(
+    return images.join(
         panel_codes,
         (images.document_id == panel_codes.document_id)
         & (images.panel_line == panel_codes.panel_line)
         & (images.image_rank == panel_codes.ndc_rank),
     ).select(images.set_id, panel_codes.ndc, F.col("image"))
+
+
+def images_by_filename(extracted: DataFrame) -> DataFrame:
+    """(set_id, ndc, image): a package code written in the image file name that
+    normalizes to the 11-digit form of a code listed in a label of the same set."""
+    images = label_panel_images(extracted)
     named = images.select("set_id", "image", F.explode(F.regexp_extract_all("image", F.lit(IMAGE_NDC), 0)).alias("token"))
     named = named.withColumn("ndc11", ndc_to_11("token")).where(F.col("ndc11").isNotNull())
     codes = label_ndcs(extracted).select("set_id", "ndc", F.col("ndc11").alias("label_ndc11")).where(
         F.col("label_ndc11").isNotNull()
     )
-    by_name = named.join(
-        codes, (named.set_id == codes.set_id) & (named.ndc11 == codes.label_ndc11)
-    ).select(named.set_id, codes.ndc, F.col("image"))
-    pairs = by_position.unionByName(by_name).distinct()
+    return named.join(codes, (named.set_id == codes.set_id) & (named.ndc11 == codes.label_ndc11)).select(
+        named.set_id, codes.ndc, F.col("image")
+    )
+
+
+def ndcs_to_label_images(extracted: DataFrame) -> DataFrame:
+    """Label images linked to package codes by panel position or by the code in the file name."""
+    pairs = images_by_position(extracted).unionByName(images_by_filename(extracted)).distinct()
     return pairs.select(
         "set_id",
         "ndc",

@@ -105,3 +105,11 @@ def test_build_and_export_marts(spark, data_root):
     back = spark.read.option("header", True).csv(os.path.join(root, "out", "latest", "gtins", "csv"))
     assert back.count() == built["gtins"]
     assert spark.read.parquet(os.path.join(root, "out", "2026-01-05", "pack_size", "parquet")).count() == built["pack_size"]
+
+
+def test_conform_source(spark):
+    from medlake.operators.conform import conform_source
+
+    df = spark.createDataFrame([("1234-5678-90", "2.50", "x"), ("bad", "n/a", "y")], "NDC string, Price string, other string")
+    out = conform_source(df, {"ndc": "NDC", "price": "Price"}, ndc_column="NDC", types={"price": "decimal(10,2)"}).collect()
+    assert [tuple(r) for r in out] == [("1234-5678-90", Decimal("2.50"), "01234567890"), ("bad", None, None)]
