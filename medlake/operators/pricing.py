@@ -443,3 +443,34 @@ def approx_price_quantiles(current: DataFrame, prices: DataFrame, accuracy: int
         F.percentile_approx("nadac_per_unit", 0.5, accuracy).cast("double").alias("p50"),
         F.percentile_approx("nadac_per_unit", 0.9, accuracy).cast("double").alias("p90"),
     )
+
+
+def price_change_summary(history: DataFrame) -> DataFrame:
+    """How each package code's unit price moved over its whole history.
+
+    One aggregation per code over its price intervals: number of intervals,
+    increases and decreases, the first and current prices with their start
+    dates, and the overall change (percent as a fraction, null from a price of 0).
+    """
+    first = F.max(F.when(F.col("is_first_price"), F.struct("start_date", "nadac_per_unit")))
+    last = F.max(F.when(F.col("is_last_price"), F.struct("start_date", "nadac_per_unit")))
+    per_code = history.groupBy("ndc").agg(
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.count(F.when(F.col("change_type") == 1, F.lit(1))).alias("n_increases"),
+        F.count(F.when(F.col("change_type") == -1, F.lit(1))).alias("n_decreases"),
+        first.alias("first"),
+        last.alias("last"),
+    )
+    change = (F.col("last.nadac_per_unit") - F.col("first.nadac_per_unit")).cast(CHANGE)
+    return per_code.select(
+        "ndc",
+        "n_intervals",
+        "n_increases",
+        "n_decreases",
+        F.col("first.nadac_per_unit").alias("first_price"),
+        F.col("first.start_date").alias("first_start_date"),
+        F.col("last.nadac_per_unit").alias("current_price"),
+        F.col("last.start_date").alias("current_start_date"),
+        change.alias("total_change"),
+        F.round(F.try_divide(change, F.col("first.nadac_per_unit")), 6).cast(PERCENT).alias("total_percent_change"),
+    )

@@ -88,3 +88,8 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     prices = _prices(spark, folder)
     current = pricing.price_history(prices).where("is_last_price")
     return pricing.approx_price_quantiles(current, prices)
+
+
+def price_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How each package code's unit price moved over its history."""
+    return pricing.price_change_summary(pricing.price_history(_prices(spark, folder)))

@@ -173,3 +173,16 @@ SELECT w.ndc, w.nadac_per_unit, CAST(w.nadac_per_unit * z.total_product AS DECIM
   z.packagedescription AS fda_package_description, w.nadac_description, r.medication_name AS mccpd_description
 FROM rows w LEFT JOIN retail r ON r.ndc = w.ndc LEFT JOIN sizes z ON z.ndc = w.ndc
 """
+
+PRICE_CHANGE_SUMMARY_SQL = f"""WITH {_HISTORY_CTE}
+SELECT f.ndc, s.n_intervals, s.n_increases, s.n_decreases, f.nadac_per_unit AS first_price, f.start_date AS first_start_date,
+  l.nadac_per_unit AS current_price, l.start_date AS current_start_date,
+  CAST(l.nadac_per_unit - f.nadac_per_unit AS DECIMAL(13,5)) AS total_change,
+  CAST(round(CASE WHEN f.nadac_per_unit <> 0
+                  THEN CAST(l.nadac_per_unit - f.nadac_per_unit AS DOUBLE) / CAST(f.nadac_per_unit AS DOUBLE) END, 6)
+       AS DECIMAL(18,6)) AS total_percent_change
+FROM (SELECT * FROM history WHERE is_first_price) f
+JOIN (SELECT * FROM history WHERE is_last_price) l ON l.ndc = f.ndc
+JOIN (SELECT ndc, count(*) AS n_intervals, count(*) FILTER (WHERE change_type = 1) AS n_increases,
+             count(*) FILTER (WHERE change_type = -1) AS n_decreases FROM history GROUP BY ndc) s ON s.ndc = f.ndc
+"""
