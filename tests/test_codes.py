@@ -1,4 +1,7 @@
-"""Hand-worked cases and laws of the package-code functions and parsers."""
+"""Hand-worked cases and laws of the package-code functions and parsers.
+
+The package codes and descriptions are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Marts, checks and the operators without a source table, on rows the tests build."""
+"""Marts, checks and the operators without a source table, on rows the tests build.
+
+Products, hospitals, plans and codes below are made up for the tests.
+"""
 
 import datetime as dt
 import os

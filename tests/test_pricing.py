@@ -1,4 +1,7 @@
-"""Price history: a hand-worked code, invariants, skew, approximations and the stream."""
+"""Price history: a hand-worked code, invariants, skew, approximations and the stream.
+
+The survey lines built here (codes, prices, descriptions) are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,4 @@
-"""Round trips through the file readers, on files the tests write."""
+"""Round trips through the file readers, on files the tests write (their contents are made up)."""
 
 import io
 import os
