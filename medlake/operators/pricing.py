@@ -474,3 +474,37 @@ def price_change_summary(history: DataFrame) -> DataFrame:
         change.alias("total_change"),
         F.round(F.try_divide(change, F.col("first.nadac_per_unit")), 6).cast(PERCENT).alias("total_percent_change"),
     )
+
+
+def price_trends_by_product(history: DataFrame, ndcs_to_products: DataFrame) -> DataFrame:
+    """Monthly unit prices of each clinical product across its package codes.
+
+    For every month whose first day falls inside a price interval, the codes of
+    a clinical product priced that day (per pricing unit) give a count, the
+    lowest, highest and mean unit price.  Intervals are expanded to month starts
+    in the row (a bounded array), then grouped with partial aggregation.
+    """
+    products = one_product_per_code(ndcs_to_products).where(F.col("clinical_product_rxcui").isNotNull()).select(
+        "ndc", "clinical_product_rxcui", "clinical_product_name"
+    )
+    first_month = F.when(F.dayofmonth("start_date") == 1, F.trunc("start_date", "month")).otherwise(
+        F.add_months(F.trunc("start_date", "month"), 1)
+    )
+    months = history.select(
+        "ndc",
+        "pricing_unit",
+        "nadac_per_unit",
+        F.explode(
+            F.when(
+                first_month <= F.col("end_date"),
+                F.sequence(first_month, F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH")),
+            ).otherwise(F.array().cast("array<date>"))
+        ).alias("month"),
+    )
+    joined = months.join(products, "ndc")
+    return joined.groupBy("clinical_product_rxcui", "clinical_product_name", "pricing_unit", "month").agg(
+        F.countDistinct("ndc").alias("n_codes"),
+        F.min("nadac_per_unit").alias("min_price"),
+        F.max("nadac_per_unit").alias("max_price"),
+        F.round(F.avg("nadac_per_unit"), 6).cast("decimal(18,6)").alias("mean_price"),
+    )

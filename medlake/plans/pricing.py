@@ -93,3 +93,8 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def price_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How each package code's unit price moved over its history."""
     return pricing.price_change_summary(pricing.price_history(_prices(spark, folder)))
+
+
+def price_trends_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly unit prices of each clinical product across its package codes."""
+    return pricing.price_trends_by_product(pricing.price_history(_prices(spark, folder)), _ndcs_to_products(spark, folder))

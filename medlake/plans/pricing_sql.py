@@ -186,3 +186,20 @@ JOIN (SELECT * FROM history WHERE is_last_price) l ON l.ndc = f.ndc
 JOIN (SELECT ndc, count(*) AS n_intervals, count(*) FILTER (WHERE change_type = 1) AS n_increases,
              count(*) FILTER (WHERE change_type = -1) AS n_decreases FROM history GROUP BY ndc) s ON s.ndc = f.ndc
 """
+
+PRICE_TRENDS_BY_PRODUCT_SQL = _enriched(_terminology_base()) + """,
+months AS (
+  SELECT h.ndc, h.pricing_unit, h.nadac_per_unit,
+    unnest(generate_series(
+      CASE WHEN day(h.start_date) = 1 THEN date_trunc('month', h.start_date)
+           ELSE date_trunc('month', h.start_date) + INTERVAL 1 MONTH END,
+      date_trunc('month', h.end_date), INTERVAL 1 MONTH)) AS month
+  FROM history h)
+SELECT p.clinical_product_rxcui, p.clinical_product_name, m.pricing_unit, CAST(m.month AS DATE) AS month,
+  count(DISTINCT m.ndc) AS n_codes, min(m.nadac_per_unit) AS min_price, max(m.nadac_per_unit) AS max_price,
+  CAST((CAST(sum(m.nadac_per_unit) * 100000 AS HUGEINT) * 20 + count(*)) // (2 * count(*)) AS DECIMAL(18,0))
+    * CAST(0.000001 AS DECIMAL(18,6)) AS mean_price
+FROM months m JOIN one_product p ON p.ndc = m.ndc
+WHERE p.clinical_product_rxcui IS NOT NULL
+GROUP BY p.clinical_product_rxcui, p.clinical_product_name, m.pricing_unit, m.month
+"""
