@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medlake.operators import labels as ops
+from medlake.session import write_checkpoint
 from medlake.sources import labels as src
 from medlake.sources.tables import read_table
 
 
-def _extracted(spark: SparkSession, folder: str) -> DataFrame:
-    return src.extract_labels(read_table(spark, folder, "spl_labels"))
+def _extracted(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """Parsed label documents.  With ``shared`` the parse is written once to the
+    checkpoint folder, for jobs that read the parsed documents several times
+    (Python parsing is the costly step; the plan would otherwise repeat it)."""
+    extracted = src.extract_labels(read_table(spark, folder, "spl_labels"))
+    return write_checkpoint(extracted) if shared else extracted
 
 
 def extract_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +50,7 @@ def label_organization_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_organization_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Organization counts per label set and market status."""
-    extracted = _extracted(spark, folder)
+    extracted = _extracted(spark, folder, shared=True)
     return ops.label_organization_metrics(
         ops.label_headers(extracted), ops.label_organizations(extracted), ops.label_organization_text(extracted)
     )
@@ -58,12 +63,12 @@ def label_panel_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_panel_ndcs(spark: SparkSession, folder: str) -> DataFrame:
     """Valid package codes printed in panel text."""
-    return ops.label_panel_ndcs(_extracted(spark, folder))
+    return ops.label_panel_ndcs(_extracted(spark, folder, shared=True))
 
 
 def ndcs_to_label_images(spark: SparkSession, folder: str) -> DataFrame:
     """Label images linked to package codes."""
-    return ops.ndcs_to_label_images(_extracted(spark, folder))
+    return ops.ndcs_to_label_images(_extracted(spark, folder, shared=True))
 
 
 def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: str, mismatch_path: str) -> DataFrame:
@@ -76,7 +81,6 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
     """
     from pyspark.sql import functions as F
 
-    from medlake.session import write_checkpoint
     from medlake.sources.archives import unpack_archives
     from medlake.streaming.tables import read_or_empty
 
