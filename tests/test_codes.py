@@ -181,3 +181,50 @@ def test_containment_closure_matches_brute_force(spark):
             frontier = {n for n in step if (n11(codes[start]), n11(codes[n])) in expected and expected[(n11(codes[start]), n11(codes[n]))] == depth}
     assert got == expected
     assert got[(n11(codes["a"]), n11(codes["a"]))] == 3  # the cycle returns to a after three edges
+
+
+def _python_format(code):
+    import re as regex
+
+    if code is None:
+        return "Unknown"
+    for name, pattern in [
+        ("10 Digit", r"[0-9]{10}"), ("11 Digit", r"[0-9]{11}"), ("4-4-2", r"[0-9]{4}-[0-9]{4}-[0-9]{2}"),
+        ("5-3-2", r"[0-9]{5}-[0-9]{3}-[0-9]{2}"), ("5-4-1", r"[0-9]{5}-[0-9]{4}-[0-9]"),
+        ("5-4-2", r"[0-9]{5}-[0-9]{4}-[0-9]{2}"), ("5-5", r"[0-9]{5}-[0-9]{5}"), ("4-6", r"[0-9]{4}-[0-9]{6}"),
+    ]:
+        if regex.fullmatch(pattern, code):
+            return name
+    return "Unknown"
+
+
+def _python_ndc11(code):
+    fmt = _python_format(code)
+    if fmt == "11 Digit":
+        return code
+    if fmt in ("4-4-2", "5-3-2", "5-4-1", "5-4-2"):
+        a, b, c = code.split("-")
+        return a.zfill(5) + b.zfill(4) + c.zfill(2)
+    return None
+
+
+def test_functions_agree_with_a_plain_implementation(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "0123456789-- x\n"
+    codes = set()
+    for _ in range(600):
+        if rng.random() < 0.5:
+            groups = [rng.randint(1, 6) for _ in range(rng.choice([1, 2, 3]))]
+            code = "-".join("".join(rng.choice("0123456789") for _ in range(g)) for g in groups)
+            if rng.random() < 0.1:
+                code += rng.choice([" ", "\n", "x"])
+        else:
+            code = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14)))
+        codes.add(code)
+    df = spark.createDataFrame([(c,) for c in sorted(codes)], "c string")
+    got = df.select("c", ndc_format("c").alias("f"), ndc_to_11("c").alias("n")).collect()
+    for row in got:
+        assert row["f"] == _python_format(row["c"]), repr(row["c"])
+        assert row["n"] == _python_ndc11(row["c"]), repr(row["c"])
