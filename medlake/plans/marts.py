@@ -213,7 +213,8 @@ def export_populated_tables(spark: SparkSession, folder: str, target: str) -> Da
             ]
         )
         path = os.path.join(target, item["table_name"])
-        csv_ready.write.mode("overwrite").option("header", True).csv(path)
+        # Standard CSV quoting (quotes doubled), so text with quotes and line breaks reads back whole.
+        csv_ready.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
         written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
         rows.append((item["table_name"], True, written))
     return spark.createDataFrame(rows, "table_name string, exported boolean, row_count bigint")

@@ -62,7 +62,7 @@ def export_table(df: DataFrame, root: str, name: str, run_date: dt.date, formats
             path = os.path.join(root, folder, name, fmt)
             writer = df.write.mode("overwrite")
             if fmt == "csv":
-                writer.option("header", True).csv(path)
+                writer.option("header", True).option("escape", '"').csv(path)
             else:
                 writer.parquet(path)
             written.append((fmt, copy, path))

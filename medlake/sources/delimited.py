@@ -136,5 +136,5 @@ def transcode_tsv(spark: SparkSession, source, target: str, encoding: str = "win
         .option("mode", "FAILFAST")
         .csv(source)
     )
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(target)
-    return spark.read.option("header", True).option("escape", '"').csv(target)
+    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(target)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(target)

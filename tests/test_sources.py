@@ -146,3 +146,15 @@ def test_nested_archives(spark):
         handle.write(outer.getvalue())
     rows = {(r["container"], r["member"], r["content"]) for r in unpack_archives(spark, folder).collect()}
     assert rows == {("20240101_set-9.zip", "doc.xml", "<document/>"), ("", "readme.xml", "<note/>")}
+
+
+def test_exported_csv_keeps_quotes_and_line_breaks(spark):
+    from medlake.plans import publish
+    import datetime as dt
+
+    folder = _folder()
+    df = spark.createDataFrame([("a", 'say "hi"\nnext line'), ("b", "plain, with comma")], "k string, text string")
+    publish.export_table(df, folder, "notes", dt.date(2026, 1, 5), formats=("csv",))
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+        os.path.join(folder, "latest", "notes", "csv"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
