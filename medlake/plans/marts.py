@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlake.sources.delimited import CSV_WRITE
+
 from medlake.operators import quality
 from medlake.plans import catalog, directory, enrichment, labels, pricing, publish, safety
 from medlake.plans import quality as quality_jobs
@@ -214,7 +216,7 @@ def export_populated_tables(spark: SparkSession, folder: str, target: str) -> Da
         )
         path = os.path.join(target, item["table_name"])
         # Standard CSV quoting (quotes doubled), so text with quotes and line breaks reads back whole.
-        csv_ready.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        csv_ready.write.mode("overwrite").options(**CSV_WRITE).csv(path)
         written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
         rows.append((item["table_name"], True, written))
     return spark.createDataFrame(rows, "table_name string, exported boolean, row_count bigint")

@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlake.sources.delimited import CSV_WRITE
+
 from medlake.operators import pricing
 
 
@@ -62,7 +64,7 @@ def export_table(df: DataFrame, root: str, name: str, run_date: dt.date, formats
             path = os.path.join(root, folder, name, fmt)
             writer = df.write.mode("overwrite")
             if fmt == "csv":
-                writer.option("header", True).option("escape", '"').csv(path)
+                writer.options(**CSV_WRITE).csv(path)
             else:
                 writer.parquet(path)
             written.append((fmt, copy, path))

@@ -18,6 +18,16 @@ from medlake.sources import report_files
 cloudpickle.register_pickle_by_value(report_files)
 
 
+# CSV writing options: header row, quotes doubled inside quoted fields, and
+# leading and trailing blanks kept as written.
+CSV_WRITE = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def string_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
@@ -136,5 +146,5 @@ def transcode_tsv(spark: SparkSession, source, target: str, encoding: str = "win
         .option("mode", "FAILFAST")
         .csv(source)
     )
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(target)
+    df.write.mode("overwrite").options(**CSV_WRITE).option("encoding", "UTF-8").csv(target)
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(target)

@@ -153,7 +153,7 @@ def test_exported_csv_keeps_quotes_and_line_breaks(spark):
     import datetime as dt
 
     folder = _folder()
-    df = spark.createDataFrame([("a", 'say "hi"\nnext line'), ("b", "plain, with comma")], "k string, text string")
+    df = spark.createDataFrame([("a", 'say "hi"\nnext line'), ("b", "plain, with comma"), ("c", " blanks kept  ")], "k string, text string")
     publish.export_table(df, folder, "notes", dt.date(2026, 1, 5), formats=("csv",))
     back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
         os.path.join(folder, "latest", "notes", "csv"))
