@@ -213,3 +213,29 @@ def test_bridge_and_recall_text(spark):
     assert text == [("01234567890", "012345678")]
     listed = {(r["ndc"], r["ndc11"], r["app_num"]) for r in safety.recall_ndcs_from_json(recalls).collect()}
     assert listed == {("1234-5678-90", "01234567890", "ANDA1"), ("99", None, "ANDA1")}
+
+
+def test_label_version_stream_keeps_the_newest(spark):
+    import os
+    import tempfile
+
+    from medlake.streaming.label_versions_stream import LabelVersionsStream
+
+    def doc(doc_id, version, effective):
+        return (f'<document xmlns="urn:hl7-org:v3"><id root="{doc_id}"/><setId root="s"/>'
+                f'<versionNumber value="{version}"/><effectiveTime value="{effective}"/></document>')
+
+    root = tempfile.mkdtemp(prefix="medlake-label-stream-test-")
+    source = os.path.join(root, "source")
+    batches = [
+        [("s", "20240101_s.zip", "d10.xml", doc("d10", "10", "20240101"))],
+        [("s", "20230101_s.zip", "d9.xml", doc("d9", "9", "20250101")), ("t", "20230101_t.zip", "t1.xml", doc("t1", "1", "2023"))],
+        [("s", "20240101_s.zip", "d10.xml", doc("d10", "10", "20240101"))],  # a repeat arrives again
+        [("s", "20240102_s.zip", "d10b.xml", doc("d10b", "10", "20240101"))],  # same version and date: greater id wins
+    ]
+    job = LabelVersionsStream(spark, source, os.path.join(root, "state"), buckets=2)
+    for rows in batches:
+        _labels_df(spark, rows).write.mode("append").parquet(source)
+        job.run()
+    got = {r["set_id"]: (r["document_id"], r["version_number"], r["effective_date"], r["zip_file"]) for r in job.published().collect()}
+    assert got == {"s": ("d10b", 10, "20240101", "20240102_s.zip"), "t": ("t1", 1, "2023", "20230101_t.zip")}
