@@ -74,8 +74,9 @@ class PriceHistoryStream:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The micro-batch is read twice (its buckets, then the merge); the file
+        # source replays it exactly, so it needs no copy of its own.
         fresh = pricing.price_intervals(batch).withColumn("bucket", bucket_of(F.col("ndc"), self.buckets))
-        fresh = materialize(fresh)
         touched = fresh.select("bucket").distinct()
         state = read_or_empty(spark, self.state_path, INTERVAL_SCHEMA)
         kept = state.join(F.broadcast(touched), "bucket", "left_semi")
