@@ -169,3 +169,31 @@ latest AS (
 at_latest AS (SELECT *, count(*) OVER (PARTITION BY ndc) AS k FROM latest WHERE end_date = m)
 SELECT ndc, start_date, end_date, status, related_rxcui, rxcui FROM at_latest WHERE k = 1
 """
+
+
+def _products_to_diseases() -> str:
+    from medlake.plans.terminology_sql import PRODUCT_INGREDIENTS_SQL, _BASE
+
+    return f"""WITH {_BASE}, {_CLASSES}, {_CROSSWALK},
+ingredients AS ({PRODUCT_INGREDIENTS_SQL}),
+crosswalk_rows AS (
+  SELECT DISTINCT c.rxcui AS ingredient_rxcui, c.name AS ingredient_name, c.tty AS ingredient_tty, c.rela, c.class_id,
+    c.class_name, c.class_type, c.rela_source, b.root_source AS to_source, b.ui AS to_code, b.name AS to_name
+  FROM classes c JOIN bridge b ON b.mesh_code = c.class_id
+  WHERE c.tty IN ('IN', 'MIN', 'PIN') AND b.obsolete = false),
+keyed AS (
+  SELECT clinical_product_rxcui, clinical_product_name, clinical_product_tty, ingredient_component_rxcui AS k, 'IN' AS tty
+  FROM hierarchy
+  UNION
+  SELECT clinical_product_rxcui, clinical_product_name, clinical_product_tty, precise_ingredient_rxcui, 'PIN' FROM hierarchy
+  UNION
+  SELECT clinical_product_rxcui, clinical_product_name, clinical_product_tty, ingredient_rxcui, 'MIN' FROM ingredients)
+SELECT DISTINCT k.clinical_product_rxcui, k.clinical_product_name, k.clinical_product_tty,
+  x.ingredient_rxcui AS via_ingredient_rxcui, x.ingredient_name AS via_ingredient_name,
+  x.ingredient_tty AS via_ingredient_tty, x.rela, x.rela_source, x.class_id, x.class_name, x.class_type,
+  x.to_code AS disease_id, x.to_source AS disease_source, x.to_name AS disease_name
+FROM keyed k JOIN crosswalk_rows x ON x.ingredient_rxcui = k.k AND x.ingredient_tty = k.tty
+"""
+
+
+PRODUCTS_TO_DISEASES_SQL = _products_to_diseases()
