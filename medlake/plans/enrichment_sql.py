@@ -197,3 +197,44 @@ FROM keyed k JOIN crosswalk_rows x ON x.ingredient_rxcui = k.k AND x.ingredient_
 
 
 PRODUCTS_TO_DISEASES_SQL = _products_to_diseases()
+
+
+def _expand_value_sets() -> str:
+    from medlake.operators.valuesets import CODE_SYSTEMS
+
+    systems = ", ".join("('" + uri.replace("'", "''") + "', '" + name.replace("'", "''") + "')" for uri, name in CODE_SYSTEMS.items())
+    return f"""WITH systems(uri, system_name) AS (VALUES {systems}),
+sets AS (
+  SELECT v.id AS oid, v.name, v.status, v.version, v.meta.lastUpdated AS last_updated, v.compose.include AS include
+  FROM (SELECT json_transform(body, '{{"id": "VARCHAR", "name": "VARCHAR", "status": "VARCHAR", "version": "VARCHAR",
+      "meta": {{"lastUpdated": "VARCHAR"}}, "compose": {{"include": [{{"system": "VARCHAR",
+      "concept": [{{"code": "VARCHAR", "display": "VARCHAR"}}],
+      "filter": [{{"property": "VARCHAR", "op": "VARCHAR", "value": "VARCHAR", "system": "VARCHAR"}}],
+      "valueSet": ["VARCHAR"]}}]}}}}') AS v
+    FROM ({_latest('vsac_valueset')}))
+  WHERE v.id IS NOT NULL),
+includes AS (SELECT oid, unnest(include) AS inc FROM sets),
+visits AS (
+  SELECT DISTINCT parent_oid, oid FROM (
+    SELECT NULL AS parent_oid, oid FROM sets
+    UNION ALL
+    SELECT oid, split_part(ref, '/', -1) FROM (SELECT oid, unnest(inc.valueSet) AS ref FROM includes))),
+concepts AS (SELECT oid, inc.system AS uri, unnest(inc.concept) AS c FROM includes),
+filters AS (SELECT oid, unnest(inc.filter) AS f FROM includes),
+found AS (
+  SELECT regexp_extract(url, '/([^/]+)/descendants', 1) AS value, unnest(json_transform(body,
+    '{{"result": [{{"ui": "VARCHAR"}}]}}').result).ui AS code
+  FROM ({_latest('umls_descendants')})),
+members AS (
+  SELECT c.oid, c.c.code AS code, c.c.display AS display, coalesce(s.system_name, 'Unknown System') AS system
+  FROM concepts c LEFT JOIN systems s ON s.uri = c.uri
+  UNION ALL
+  SELECT f.oid, d.code, '', f.f.system FROM filters f JOIN found d ON d.value = f.f.value WHERE f.f.op = 'descendantOf'),
+rows AS (
+  SELECT h.name, m.code, m.display, m.system, h.status, h.version, h.last_updated, v.oid, v.parent_oid
+  FROM visits v JOIN sets h ON h.oid = v.oid JOIN members m ON m.oid = v.oid)
+SELECT name, code, display, system, status, version, last_updated, oid, parent_oid FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, code, display ORDER BY oid NULLS FIRST, (parent_oid IS NOT NULL),
+    parent_oid NULLS FIRST, system NULLS FIRST, status NULLS FIRST, version NULLS FIRST, last_updated NULLS FIRST) AS rn
+  FROM rows) WHERE rn = 1
+"""
