@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, let, run_hashes, words
 from medlake.session import write_checkpoint
 
-#: Benchmark windows up to this many are sent to every executor (16 bytes each,
-#: below 100 MB in memory); larger benchmarks are joined by shuffling.
-BROADCAST_WINDOWS = 1_000_000
+#: Benchmark windows sent to every executor at once (about 100 bytes each); the
+#: documents are read again for every further block of so many.
+BLOCK_WINDOWS = 250_000
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -79,29 +81,20 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """Occurrences of benchmark windows: ``doc_id``, ``text_hash``, ``start``, ``length``, ``item_id``."""
-    found = None
-    known = windows.select("hash", "length").distinct()
-    if windows.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
+    split = docs.select("doc_id", "text_hash", _words(F.col("text")).alias("w"))
+    found = []
     for length in lengths or [1]:
-        runs = docs.select("doc_id", "text_hash", F.posexplode(run_hashes(_words(F.col("text")), length)).alias("start", "hash"))
-        one = runs.join(known.where(F.col("length") == length), "hash", "left_semi").withColumn("length", F.lit(length))
-        found = one if found is None else found.union(one)
-    found = write_checkpoint(found)
-    # hashes only propose: the words themselves decide
-    texts = docs.join(found.select("text_hash").distinct(), "text_hash", "left_semi")
-    places = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "length", "hash")).alias("places"))
-    spelled = (
-        texts.alias("t")
-        .join(places.alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_hash") == F.col("p.text_hash")))
-        .select("t.doc_id", "t.text_hash", F.explode(let(_words(F.col("text")), lambda w: F.transform(
-            "places", lambda p: F.struct(
-                p["start"].alias("start"), p["length"].alias("length"), p["hash"].alias("hash"),
-                F.concat_ws(" ", F.slice(w, p["start"] + 1, p["length"])).alias("window"),
-            )))).alias("p"))
-        .select("doc_id", "text_hash", "p.*")
-    )
-    return spelled.join(windows, ["hash", "length", "window"]).select("doc_id", "text_hash", "start", "length", "item_id")
+        runs = split.select("doc_id", "text_hash", "w", F.posexplode(run_hashes(F.col("w"), length)).alias("start", "hash"))
+        # a hash only proposes, the words decide; written as no plain equality, which would be
+        # computed for every run of words instead of those whose hash is known
+        written = F.concat_ws(" ", *[F.get("w", F.col("start") + k) for k in range(length)])
+        same_words = F.startswith("window", written) & F.startswith(written, F.col("window"))
+        for block in range(blocks):
+            known = windows.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block))
+            hit = runs.join(F.broadcast(known.withColumnRenamed("hash", "known")), (F.col("hash") == F.col("known")) & same_words)
+            found.append(hit.select("doc_id", "text_hash", "start", "length", "item_id"))
+    return reduce(DataFrame.union, found)
 
 
 def _covered(spans: Column) -> Column:
