@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm.decontamination import contamination
 from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
+from medlake.llm.quality import quality_scores
+from medlake.llm.token_files import read_token_files, write_token_files
+from medlake.llm.toxicity import toxicity_scores
+from medlake.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +42,27 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed_copies(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
     )
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document starts in the corpus's token files, its length and a checksum of its ids."""
+    return token_file_summary(_table(spark, folder, "documents"))
+
+
+def token_file_summary(docs: DataFrame) -> DataFrame:
+    """Write the documents to new token files in the shared checkpoint folder and read those back."""
+    spark = docs.sparkSession
+    files = f"{checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    files = files if "://" in files or files.startswith("file:") else f"file://{os.path.abspath(files)}"
+    write_token_files(docs, files, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_token_files(spark, files)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labelled ones."""
+    return quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labelled ones."""
+    return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
