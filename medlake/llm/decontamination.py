@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medlake.llm.sized import counted
 from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, let, run_hashes, words
 from medlake.session import write_checkpoint
 
@@ -60,8 +61,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: in
 
     Documents without doc_id cannot be told apart afterwards and stay.
     """
-    found = contamination(docs, benchmark, window_words).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = contamination(docs, benchmark, window_words).where("n_hit > 0").select("doc_id")
+    return docs.join(counted(found), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _words(text: Column) -> Column:

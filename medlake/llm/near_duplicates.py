@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.components import connected_components
+from medlake.llm.sized import counted
 from medlake.llm.words import ascii_lower, let, run_hashes, words
 from medlake.session import write_checkpoint
 
-#: Minima per signature, cut into bands of consecutive minima.  Two sets of
+#: Minima per signature, dealt out to bands.  Two sets of
 #: similarity 0.8 share no band once in 300,000 times: (1 - 0.8**5) ** 32.
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
@@ -18,6 +19,10 @@ KEPT_BITS, PER_WORD = 2, 32
 #: Estimates are trusted on sets that fill the signature, and only to drop pairs
 #: that lie at least five standard errors (0.04 each) below the threshold.
 LEAST_ESTIMATED_SET, ESTIMATE_MARGIN = 400, 0.2
+#: Minima come from one hash per shingle, spread over MINIMA ranges, in sets of at
+#: least this many shingles, and from MINIMA hashes per shingle in sets of at most
+#: so many.  Sets in between have both kinds, so similar sets always share a kind.
+LEAST_SPREAD_SET, MOST_REHASHED_SET = 100, 128
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
@@ -43,28 +48,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     signed = write_checkpoint(_signatures(docs, shingle_words))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     set_key = ["n_shingles", "set_hash", "set_hash_2"]
-    groups = linkable.groupBy(*set_key).agg(F.min("doc_id").alias("representative"))
-    same_set = linkable.select("doc_id", *set_key).join(groups, set_key).select("doc_id", "representative")
-    same_set = write_checkpoint(same_set.distinct())
-    unique = linkable.join(same_set.where("doc_id = representative").select("doc_id"), "doc_id", "left_semi")
-    unique = unique.select("doc_id", "n_shingles", "packed", "bands")
-    members = write_checkpoint(unique.select(F.col("doc_id").alias("member"), F.explode("bands").alias("band")))
-    summary = unique.select("doc_id", "n_shingles", "packed")
+    groups = linkable.groupBy(*set_key).agg(F.min("doc_id").alias("representative"), F.count("*").alias("n"))
+    groups = write_checkpoint(groups)
+    same_set = linkable.select("doc_id", *set_key).join(groups.where("n > 1"), set_key)
+    same_set = write_checkpoint(same_set.where("doc_id <> representative").select(F.col("doc_id").alias("a"), F.col("representative").alias("b")))
+    unique = linkable.join(groups.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi")
 
+    members = unique.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n_member"), F.explode("bands").alias("band"))
     smallest = members.groupBy("band").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    smallest = write_checkpoint(smallest)
-    first_pairs = members.join(smallest, "band").where("member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b"))
-    links = write_checkpoint(_confirmed(first_pairs.distinct(), summary, docs, shingle_words, percent))
-    found = connected_components(links)
-
-    labelled = members.join(smallest.where("n > 2").select("band"), "band").join(
-        found.withColumnRenamed("node", "member"), "member", "left"
-    ).select("band", "member", F.coalesce("component", "member").alias("component"))
-    apart = _pairs_still_apart(write_checkpoint(labelled))
-    more = _confirmed(apart, summary, docs, shingle_words, percent)
-
-    all_links = links.union(more).union(same_set.where("doc_id <> representative"))
-    components = connected_components(all_links)
+    shared = write_checkpoint(members.join(smallest, "band").distinct())
+    involved = counted(shared.select(F.col("member").alias("doc_id")))
+    sets = docs.join(involved, "doc_id", "left_semi").select("doc_id", _shingles(F.col("text"), shingle_words).alias("s"))
+    sets = write_checkpoint(sets)
+    packed = write_checkpoint(unique.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "packed"))
+
+    first_pairs = shared.where("member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = write_checkpoint(_confirmed(first_pairs, packed, sets, percent))
+    found = connected_components(links).withColumnRenamed("node", "member")
+    labelled = shared.where("n > 2").join(found, "member", "left").select(
+        "band", "member", "n_member", F.coalesce("component", "member").alias("component")
+    )
+    more = _confirmed(_pairs_still_apart(write_checkpoint(labelled), percent), packed, sets, percent)
+
+    components = connected_components(links.union(more).union(same_set))
     return (
         signed.select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -79,8 +85,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns."""
-    dropped = near_duplicates(docs, shingle_words, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs, shingle_words, percent).where("NOT kept").select("doc_id")
+    return docs.join(counted(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def _shingles(text: Column, shingle_words: int) -> Column:
@@ -112,13 +118,29 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         )
         return F.array(*[word(k) for k in range(MINIMA // PER_WORD)])
 
-    bands = lambda least: F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda j: F.xxhash64(j, *[F.get(least, j * ROWS + k) for k in range(ROWS)])
-    )
+    def bands(least: Column, kind: int) -> Column:
+        # minima far apart, since neighbours may repeat where a range was empty
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(BANDS - 1)),
+            lambda j: F.xxhash64(F.lit(kind), j, *[F.get(least, j + k * BANDS) for k in range(ROWS)]),
+        )
+
+    def rehashed(ordered: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.lit(MINIMA - 1)), lambda j: F.array_min(F.transform(ordered, lambda x: F.xxhash64(x, j))))
+        return let(each, lambda least: bands(least, 1))
+
+    def all_bands(ordered: Column, least: Column) -> Column:
+        size = F.size(ordered)
+        return (
+            F.when(size < LEAST_SPREAD_SET, rehashed(ordered))
+            .when(size > MOST_REHASHED_SET, bands(least, 0))
+            .otherwise(F.concat(rehashed(ordered), bands(least, 0)))
+        )
+
     positive = lambda shingle: shingle.bitwiseAND(F.lit(2**63 - 1))
     ordered = F.array_sort(F.transform(F.col("shingles"), positive))
     signature = let(ordered, lambda s: let(minima(s), lambda m: F.struct(
-        F.xxhash64(s).alias("set_hash"), F.xxhash64(F.lit(1), s).alias("set_hash_2"), packed(m).alias("packed"), bands(m).alias("bands"),
+        F.xxhash64(s).alias("set_hash"), F.xxhash64(F.lit(1), s).alias("set_hash_2"), packed(m).alias("packed"), all_bands(s, m).alias("bands"),
     )))
     return (
         docs.select("doc_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
@@ -127,7 +149,11 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _pairs_still_apart(labelled: DataFrame) -> DataFrame:
+def _alike_in_size(n_a: str, n_b: str, percent: int) -> Column:
+    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+
+
+def _pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
     """Pairs of a band whose members lie in different components so far.
 
     One of any two such members is outside the band's largest component, so only
@@ -137,16 +163,17 @@ def _pairs_still_apart(labelled: DataFrame) -> DataFrame:
     mixed = sizes.groupBy("band").agg(
         F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts")
     ).where("parts > 1")
-    outside = labelled.join(mixed, "band").where("component <> largest").select(
-        "band", F.col("member").alias("a"), F.col("component").alias("component_a")
+    mixed = labelled.join(mixed, "band")
+    outside = mixed.where("component <> largest").select(
+        "band", F.col("member").alias("a"), F.col("component").alias("component_a"), F.col("n_member").alias("n_a")
     )
-    met = outside.join(labelled, "band").where("component <> component_a")
+    met = outside.join(mixed, "band").where((F.col("component") != F.col("component_a")) & _alike_in_size("n_a", "n_member", percent))
     return met.select(F.greatest("a", "member").alias("a"), F.least("a", "member").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, summary: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the threshold."""
-    of = lambda side: summary.select(
+    of = lambda side: packed.select(
         F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("packed").alias(f"packed_{side}")
     )
     differing = F.aggregate(
@@ -157,16 +184,11 @@ def _confirmed(pairs: DataFrame, summary: DataFrame, docs: DataFrame, shingle_wo
     )
     chance = 2.0**-KEPT_BITS  # different minima agree in their low bits this often
     estimate = (1 - differing / MINIMA - chance) / (1 - chance)
-    likely = write_checkpoint(
-        pairs.join(of("a"), "a").join(of("b"), "b")
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    likely = (
+        pairs.join(of("a"), "a").join(of("b"), "b").where(_alike_in_size("n_a", "n_b", percent))
         .where((F.least("n_a", "n_b") < LEAST_ESTIMATED_SET) | (estimate >= percent / 100 - ESTIMATE_MARGIN))
         .select("a", "b")
     )
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = write_checkpoint(
-        docs.join(involved, "doc_id", "left_semi").select("doc_id", _shingles(F.col("text"), shingle_words).alias("s"))
-    )
     shared = F.size(F.array_intersect("s_a", "s_b"))
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("s_a")), "a")

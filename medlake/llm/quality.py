@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from medlake.llm.boosting import AdditiveModel
 from medlake.llm.labelled import features_of, id_fold, labelled_sample, scored
+from medlake.llm.sized import counted
 
 #: Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -80,5 +81,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def of_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model accepts, with all their columns; those without doc_id stay."""
-    rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id")
+    return docs.join(counted(rejected), "doc_id", "left_anti").select(*docs.columns)
