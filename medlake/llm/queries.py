@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.llm.decontamination import contamination
+from medlake.llm.main_text import main_texts
 from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
 from medlake.llm.quality import quality_scores
@@ -66,3 +67,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score of every document, learned from the labelled ones."""
     return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(_table(spark, folder, "pages"))
