@@ -12,6 +12,7 @@ from medlake.llm.decontamination import contamination
 from medlake.llm.main_text import main_texts
 from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
+from medlake.llm.pseudonyms import with_pseudonyms
 from medlake.llm.quality import quality_scores
 from medlake.llm.token_files import read_token_files, write_token_files
 from medlake.llm.toxicity import toxicity_scores
@@ -72,3 +73,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_texts(_table(spark, folder, "pages"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal values replaced; the key comes from the session's ``spark.medlake.pseudonymKey``."""
+    key = spark.conf.get("spark.medlake.pseudonymKey", "no key was set")
+    return with_pseudonyms(_table(spark, folder, "documents"), key)
