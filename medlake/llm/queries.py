@@ -14,6 +14,7 @@ from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
 from medlake.llm.pseudonyms import with_pseudonyms
 from medlake.llm.quality import quality_scores
+from medlake.llm.search import top_documents
 from medlake.llm.token_files import read_token_files, write_token_files
 from medlake.llm.toxicity import toxicity_scores
 from medlake.session import checkpoint_dir
@@ -79,3 +80,9 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal values replaced; the key comes from the session's ``spark.medlake.pseudonymKey``."""
     key = spark.conf.get("spark.medlake.pseudonymKey", "no key was set")
     return with_pseudonyms(_table(spark, folder, "documents"), key)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best, by BM25, each document whose id is divisible by 50."""
+    docs = _table(spark, folder, "documents")
+    return top_documents(docs, docs.where("doc_id % 50 = 0"))
