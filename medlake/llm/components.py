@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.session import write_checkpoint
@@ -48,3 +48,28 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _summary(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
+
+
+def alike_in_size(n_a: Column | str, n_b: Column | str, percent: int) -> Column:
+    """Whether the smaller of two sizes is at least ``percent`` of the larger."""
+    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+
+
+def pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a band whose members lie in different components so far, as ``a`` and ``b``.
+
+    ``labelled`` has ``band``, ``member``, ``n_member`` (its size) and ``component``.
+
+    One of any two such members is outside the band's largest component, so only
+    those outside meet the whole band.
+    """
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(
+        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    mixed = labelled.join(mixed, "band")
+    outside = mixed.where("component <> largest").select(
+        "band", F.col("member").alias("a"), F.col("component").alias("component_a"), F.col("n_member").alias("n_a")
+    )
+    met = outside.join(mixed, "band").where((F.col("component") != F.col("component_a")) & alike_in_size("n_a", "n_member", percent))
+    return met.select(F.greatest("a", "member").alias("a"), F.least("a", "member").alias("b")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medlake.llm.components import connected_components
+from medlake.llm.components import alike_in_size, connected_components, pairs_still_apart
 from medlake.llm.sized import counted
 from medlake.llm.words import ascii_lower, let, run_hashes, words
 from medlake.session import write_checkpoint
@@ -68,7 +68,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     labelled = shared.where("n > 2").join(found, "member", "left").select(
         "band", "member", "n_member", F.coalesce("component", "member").alias("component")
     )
-    more = _confirmed(_pairs_still_apart(write_checkpoint(labelled), percent), packed, sets, percent)
+    more = _confirmed(pairs_still_apart(write_checkpoint(labelled), percent), packed, sets, percent)
 
     components = connected_components(links.union(more).union(same_set))
     return (
@@ -149,28 +149,6 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _alike_in_size(n_a: str, n_b: str, percent: int) -> Column:
-    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
-
-
-def _pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a band whose members lie in different components so far.
-
-    One of any two such members is outside the band's largest component, so only
-    those outside meet the whole band.
-    """
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(
-        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    mixed = labelled.join(mixed, "band")
-    outside = mixed.where("component <> largest").select(
-        "band", F.col("member").alias("a"), F.col("component").alias("component_a"), F.col("n_member").alias("n_a")
-    )
-    met = outside.join(mixed, "band").where((F.col("component") != F.col("component_a")) & _alike_in_size("n_a", "n_member", percent))
-    return met.select(F.greatest("a", "member").alias("a"), F.least("a", "member").alias("b")).distinct()
-
-
 def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the threshold."""
     of = lambda side: packed.select(
@@ -185,7 +163,7 @@ def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: in
     chance = 2.0**-KEPT_BITS  # different minima agree in their low bits this often
     estimate = (1 - differing / MINIMA - chance) / (1 - chance)
     likely = (
-        pairs.join(of("a"), "a").join(of("b"), "b").where(_alike_in_size("n_a", "n_b", percent))
+        pairs.join(of("a"), "a").join(of("b"), "b").where(alike_in_size("n_a", "n_b", percent))
         .where((F.least("n_a", "n_b") < LEAST_ESTIMATED_SET) | (estimate >= percent / 100 - ESTIMATE_MARGIN))
         .select("a", "b")
     )

@@ -14,6 +14,7 @@ from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
 from medlake.llm.pseudonyms import with_pseudonyms
 from medlake.llm.quality import quality_scores
+from medlake.llm.repeated_lines import without_repeated_lines
 from medlake.llm.search import top_documents
 from medlake.llm.token_files import read_token_files, write_token_files
 from medlake.llm.toxicity import toxicity_scores
@@ -86,3 +87,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match best, by BM25, each document whose id is divisible by 50."""
     docs = _table(spark, folder, "documents")
     return top_documents(docs, docs.where("doc_id % 50 = 0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier place of the corpus has already."""
+    return without_repeated_lines(_table(spark, folder, "documents"))
