@@ -95,7 +95,10 @@ def price_intervals(prices: DataFrame) -> DataFrame:
         & F.col("effective_date").isNotNull()
         & F.col("as_of_date").isNotNull()
     )
-    return valid.groupBy("ndc", "nadac_per_unit", "pricing_unit", "effective_date").agg(
+    # Grouped by description first, so the pass over all lines keeps only a date per group.
+    interval = ["ndc", "nadac_per_unit", "pricing_unit", "effective_date"]
+    described = valid.groupBy(*interval, "ndc_description").agg(F.max("as_of_date").alias("as_of_date"))
+    return described.groupBy(*interval).agg(
         F.max("as_of_date").alias("last_seen"),
         F.max(F.struct("as_of_date", "ndc_description")).alias("latest"),
     )

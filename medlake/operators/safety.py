@@ -252,7 +252,7 @@ def recalled_price_changes(recall_text_ndcs: DataFrame, recall_json_ndcs: DataFr
     )
     dated = recalls.select(
         "recall_number",
-        F.to_date(
+        F.try_to_date(
             F.when(F.col("recall_initiation_date").rlike(r"^[0-9]{8}\z"), F.col("recall_initiation_date")),
             "yyyyMMdd",
         ).alias("recall_initiation_date"),

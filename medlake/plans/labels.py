@@ -76,8 +76,9 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
 
     A document is new when its file name is not yet in the table, so a rerun
     after a stop adds every document exactly once.  Documents whose set id
-    differs from the one named by their archive are written to
-    ``mismatch_path`` instead.  Returns the ingested documents of the table.
+    differs from the one named by their archive, or that cannot be parsed, are
+    written to ``mismatch_path`` instead, once and with the reason in
+    ``parse_error``.  Returns the ingested documents of the table.
     """
     from pyspark.sql import functions as F
 
@@ -89,12 +90,10 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
         F.element_at(F.split("member", "/"), -1).alias("xml_file"),
         F.col("content").alias("xml_content"),
     )
-    parsed = src.parse_labels(members).where(F.col("parse_error").isNull())
-    existing = read_or_empty(spark, table_path, parsed.schema)
-    fresh = parsed.join(existing.select("xml_file"), "xml_file", "left_anti")
-    fresh = write_checkpoint(fresh)
-    matching = F.col("set_id") == F.col("archive_set_id")
-    fresh.where(~matching | F.col("archive_set_id").isNull()).write.mode("append").parquet(mismatch_path)
+    known = [read_or_empty(spark, path, src.PARSED_SCHEMA).select("xml_file") for path in (table_path, mismatch_path)]
+    fresh = write_checkpoint(src.parse_labels(members.join(known[0].union(known[1]), "xml_file", "left_anti")))
+    matching = F.coalesce(F.col("parse_error").isNull() & (F.col("set_id") == F.col("archive_set_id")), F.lit(False))
+    fresh.where(~matching).write.mode("append").parquet(mismatch_path)
     fresh.where(matching).write.mode("append").parquet(table_path)
     table = spark.read.parquet(table_path)
     return table.select(

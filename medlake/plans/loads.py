@@ -43,6 +43,13 @@ DIRECTORY_PACKAGE_COLUMNS = [
     "productid", "productndc", "ndcpackagecode", "packagedescription", "startmarketingdate", "endmarketingdate",
     "ndc_exclude_flag", "sample_package",
 ]
+# The unfinished directory has no brand, route, application, class and flag columns.
+UNFINISHED_PRODUCT_COLUMNS = [
+    "productid", "productndc", "producttypename", "nonproprietaryname", "dosageformname", "startmarketingdate",
+    "endmarketingdate", "marketingcategoryname", "labelername", "substancename", "active_numerator_strength",
+    "active_ingred_unit", "deaschedule", "listing_record_certified_through",
+]
+UNFINISHED_PACKAGE_COLUMNS = DIRECTORY_PACKAGE_COLUMNS[:6]
 
 
 def refresh_fda_directory(spark: SparkSession, files: dict, target_root: str) -> None:
@@ -53,19 +60,28 @@ def refresh_fda_directory(spark: SparkSession, files: dict, target_root: str) ->
     """
     products, packages = [], []
     for directory, (product_file, package_file) in files.items():
+        unfinished = directory == "unfinished"
+        product_columns = UNFINISHED_PRODUCT_COLUMNS if unfinished else DIRECTORY_PRODUCT_COLUMNS
+        package_columns = UNFINISHED_PACKAGE_COLUMNS if unfinished else DIRECTORY_PACKAGE_COLUMNS
         pr = delimited.read_delimited(
-            spark, product_file, delimited.string_schema(DIRECTORY_PRODUCT_COLUMNS), sep="\t", encoding="windows-1252", quoted=False
+            spark, product_file, delimited.string_schema(product_columns), sep="\t", encoding="windows-1252", quoted=False
         )
         pk = delimited.read_delimited(
-            spark, package_file, delimited.string_schema(DIRECTORY_PACKAGE_COLUMNS), sep="\t", encoding="windows-1252", quoted=False
+            spark, package_file, delimited.string_schema(package_columns), sep="\t", encoding="windows-1252", quoted=False
         )
         products.append(pr.withColumn("directory", F.lit(directory)))
         packages.append(pk.withColumn("directory", F.lit(directory)))
     all_products = products[0]
     for p in products[1:]:
-        all_products = all_products.unionByName(p)
+        all_products = all_products.unionByName(p, allowMissingColumns=True)
     all_packages = packages[0]
     for p in packages[1:]:
-        all_packages = all_packages.unionByName(p)
+        all_packages = all_packages.unionByName(p, allowMissingColumns=True)
+    for name in DIRECTORY_PRODUCT_COLUMNS:
+        if name not in all_products.columns:
+            all_products = all_products.withColumn(name, F.lit(None).cast("string"))
+    for name in DIRECTORY_PACKAGE_COLUMNS:
+        if name not in all_packages.columns:
+            all_packages = all_packages.withColumn(name, F.lit(None).cast("string"))
     table = directory_ops.directory_packages(all_packages, all_products)
     replace_table(table, target_root, partition_by=["directory"])

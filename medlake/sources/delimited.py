@@ -8,14 +8,11 @@ quoted dialects whose fields may span lines must be read whole per file.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.sources import report_files
 
-cloudpickle.register_pickle_by_value(report_files)
 
 
 # CSV writing options: header row, quotes doubled inside quoted fields, and
@@ -116,25 +113,6 @@ def read_fixed_width(spark: SparkSession, paths, colspecs: list[tuple[str, int,
     return lines.select(*cols)
 
 
-def read_report_section(spark: SparkSession, paths, columns: list[str], preamble_rows: int = 3) -> DataFrame:
-    """The product section of monthly reports: skip the preamble rows and
-    everything through the first all-empty row; the next row is the header,
-    whose cells must name ``columns`` in order.
-
-    Each file is read whole (one task per file) because quoted fields may span
-    lines; the split into records uses the csv module in the Python worker.
-    """
-    from pyspark.sql.pandas.types import from_arrow_schema
-
-    files = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("path"), "value")
-    records = files.mapInArrow(report_files.record_batches(preamble_rows), from_arrow_schema(report_files.RECORDS))
-    body = records.where(F.col("line_no") > 0)
-    return body.select(
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(columns)],
-        F.col("file").alias("source_file"),
-    )
-
-
 def transcode_tsv(spark: SparkSession, source, target: str, encoding: str = "windows-1252") -> DataFrame:
     """Convert tab-separated files in a legacy encoding to UTF-8 CSV; returns the written rows."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")

@@ -90,9 +90,7 @@ def parse_html(html: str) -> Node:
 
 # ---- classification index pages -------------------------------------------------
 
-ATC_LEVEL_BY_LENGTH = {1: 1, 3: 2, 4: 3, 5: 4, 7: 5}
-
-ATC_CHILD = pa.schema([("atc_code", pa.string()), ("atc_name", pa.string()), ("atc_level", pa.int32())])
+INDEX_LINE = pa.schema([("page_code", pa.string()), ("line", pa.string())])
 DDD_ROW = pa.schema(
     [
         ("atc_code", pa.string()),
@@ -110,50 +108,12 @@ def page_code(url: str) -> str:
     return values[0] if values else ""
 
 
-def _is_number(word: str) -> bool:
-    bare = word.replace(".", "", 1).replace(",", "", 1)
-    return bare.isdigit()
-
-
-def atc_children(url: str, html: str) -> list[dict]:
-    """Child classes listed on a class index page."""
-    parent = page_code(url)
-    parent_level = ATC_LEVEL_BY_LENGTH.get(len(parent), 0)
-    root = parse_html(html)
-    content = root.by_id("content")
-    if content is None:
-        return []
-    direct = [c for c in content.children if isinstance(c, Node) and c.tag == "p"]
-    if len(direct) >= 2:
-        block = direct[1]
-    else:
-        nested = list(content.iter("p"))
-        if not nested:
-            return []
-        block = nested[1] if len(nested) > 1 else nested[0]
-    lines = [s.strip() for s in "\n".join(block.strings()).strip().split("\n")]
-    out = []
-    for line in lines:
-        if not line:
-            continue
-        parts = line.split(maxsplit=1)
-        code = parts[0]
-        if not (code[0].isalpha() and code.isalnum()):
-            continue
-        level = ATC_LEVEL_BY_LENGTH.get(len(code))
-        if level is None or level <= parent_level or not code.startswith(parent):
-            continue
-        if len(parts) == 1:
-            name = "N/A"
-        else:
-            words = []
-            for word in parts[1].split():
-                if _is_number(word):
-                    break
-                words.append(word)
-            name = " ".join(words)
-        out.append({"atc_code": code, "atc_name": name, "atc_level": level})
-    return out
+def index_lines(url: str, html: str) -> list[dict]:
+    """Lines of the paragraph that lists the classes of an index page; each text node starts a new one."""
+    content = parse_html(html).by_id("content")
+    paragraphs = [] if content is None else list(content.iter("p"))
+    listing = paragraphs[1:2] or paragraphs
+    return [{"page_code": page_code(url), "line": line} for p in listing for text in p.strings() for line in text.splitlines()]
 
 
 DDD_HEADERS = {"atc code": "atc_code", "name": "atc_name", "ddd": "ddd", "u": "uom", "adm.r": "adm_route", "note": "note"}
@@ -201,11 +161,11 @@ def ddd_rows(html: str) -> list[dict]:
     return out
 
 
-def atc_children_batches(batches):
+def index_line_batches(batches):
     for batch in batches:
         cols = batch.to_pydict()
-        rows = [r for url, body in zip(cols["url"], cols["body"]) for r in atc_children(url, body)]
-        yield pa.RecordBatch.from_pylist(rows, schema=ATC_CHILD)
+        rows = [r for url, body in zip(cols["url"], cols["body"]) for r in index_lines(url, body)]
+        yield pa.RecordBatch.from_pylist(rows, schema=INDEX_LINE)
 
 
 def ddd_batches(batches):

@@ -42,6 +42,11 @@ def parse_labels(labels: DataFrame) -> DataFrame:
     return documents.mapInArrow(label_xml.parse_batches, PARSED_SCHEMA)
 
 
+def rejected_labels(labels: DataFrame) -> DataFrame:
+    """Label documents that cannot be parsed, with the reason; ``extract_labels`` has all others."""
+    return parse_labels(labels).where(F.col("parse_error").isNotNull()).select("zip_file", "xml_file", "parse_error")
+
+
 def extract_labels(labels: DataFrame) -> DataFrame:
     """One nested row per label document: header, panels, codes, interactions, organizations."""
     return parse_labels(labels).where(F.col("parse_error").isNull()).select(*EXTRACT_COLUMNS)

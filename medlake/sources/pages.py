@@ -20,10 +20,22 @@ def _pages(responses: DataFrame, source: str) -> DataFrame:
 
 def atc_children_from_pages(responses: DataFrame) -> DataFrame:
     """Classification codes and names listed on the saved class index pages."""
-    rows = _pages(responses, "atc_page").mapInArrow(
-        html_pages.atc_children_batches, from_arrow_schema(html_pages.ATC_CHILD)
+    lines = _pages(responses, "atc_page").mapInArrow(
+        html_pages.index_line_batches, from_arrow_schema(html_pages.INDEX_LINE)
     )
-    return rows.distinct()
+    code = F.regexp_extract(F.trim("line"), r"^\p{L}[\p{L}\p{N}]*(?!\S)", 0)
+    listed = lines.select("page_code", code.alias("atc_code"), F.trim("line").alias("line")).where(
+        F.startswith("atc_code", "page_code") & (F.length("atc_code") > F.length("page_code"))
+    )
+    level = F.when(F.length("atc_code") == 1, 1)
+    for number, length in ((2, 3), (3, 4), (4, 5), (5, 7)):
+        level = level.when(F.length("atc_code") == length, number)
+    rest = F.trim(F.substr("line", F.length("atc_code") + 1))
+    from_first_number = r"(?s)(?:^|\s)(?=[.,]*\d)\d*[.,]?\d*[.,]?\d*(?:\s.*|$)"
+    name = F.when(rest == "", "N/A").otherwise(F.trim(F.regexp_replace(rest, from_first_number, "")))
+    return listed.select("atc_code", name.alias("atc_name"), level.cast("int").alias("atc_level")).where(
+        "atc_level IS NOT NULL"
+    ).distinct()
 
 
 def ddd_from_pages(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import fnmatch
 import io
+import re
 import zipfile
 
 import pyarrow as pa
@@ -21,6 +22,14 @@ MEMBERS = pa.schema(
 )
 
 
+def decoded(data: bytes) -> str:
+    """Text in the encoding that an XML declaration names, else UTF-8; bytes that do not fit stay visible as escapes."""
+    declared = re.match(rb"""(?:\xef\xbb\xbf)?<\?xml[^>]*?encoding=["']([\w.-]+)["']""", data)
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return data.decode("utf-16")
+    return data.decode(declared.group(1).decode() if declared else "utf-8-sig", errors="backslashreplace")
+
+
 def members(data: bytes, pattern: str, container: str = ""):
     """Yield (innermost archive name, member path, text) for members matching ``pattern``."""
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
@@ -31,7 +40,7 @@ def members(data: bytes, pattern: str, container: str = ""):
             if name.lower().endswith(".zip"):
                 yield from members(archive.read(info), pattern, name.rsplit("/", 1)[-1])
             elif fnmatch.fnmatch(name.rsplit("/", 1)[-1], pattern):
-                yield container, name, archive.read(info).decode("utf-8", errors="replace")
+                yield container, name, decoded(archive.read(info))
 
 
 def member_batches(pattern: str):

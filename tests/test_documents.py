@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from medlake.operators import classification, labels, valuesets
 from medlake.sources import label_xml, pages, responses
-from medlake.sources.labels import extract_labels
+from medlake.sources.labels import extract_labels, rejected_labels
 
 LABEL = """<?xml version="1.0" encoding="UTF-8"?>
 <document xmlns="urn:hl7-org:v3">
@@ -85,9 +85,11 @@ def test_label_tables_from_planted_document(spark):
     assert (metrics["organization_text"], metrics["labeler_only"]) == ("Yes", "")
 
 
-def test_malformed_label_is_skipped(spark):
+def test_malformed_label_is_reported(spark):
     docs = [("set-1", "20240102_set-1.zip", "doc-1.xml", LABEL), ("set-2", "20240102_set-2.zip", "bad.xml", "<document>")]
     assert extract_labels(_labels_df(spark, docs)).count() == 1
+    rejected = rejected_labels(_labels_df(spark, docs)).collect()
+    assert [r["xml_file"] for r in rejected] == ["bad.xml"] and rejected[0]["parse_error"]
 
 
 def _responses(spark, rows):
@@ -239,3 +241,15 @@ def test_label_version_stream_keeps_the_newest(spark):
         job.run()
     got = {r["set_id"]: (r["document_id"], r["version_number"], r["effective_date"], r["zip_file"]) for r in job.published().collect()}
     assert got == {"s": ("d10b", 10, "20240101", "20240102_s.zip"), "t": ("t1", 1, "2023", "20230101_t.zip")}
+
+
+def test_a_recall_with_an_impossible_date_is_left_out(spark):
+    from medlake.operators.safety import recalled_price_changes
+
+    codes = spark.createDataFrame([("R1", "1"), ("R2", "1")], "recall_number string, ndc11 string")
+    recalls = spark.createDataFrame([("R1", "20241345"), ("R2", "20240110")], "recall_number string, recall_initiation_date string")
+    prices = spark.createDataFrame(
+        [("1", 2.0, dt.date(2024, 1, 1), dt.date(2024, 2, 1), True)],
+        "ndc string, nadac_per_unit double, start_date date, end_date date, is_last_price boolean",
+    )
+    assert [r["recall_number"] for r in recalled_price_changes(codes, codes, recalls, prices).collect()] == ["R2"]

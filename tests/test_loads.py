@@ -36,11 +36,17 @@ def test_refresh_directory_from_tab_files(spark):
         _write(pf, header_p + "\n" + _product_line(pid, "Crème") + "\n")
         _write(kf, header_k + "\n" + "\t".join([pid, "1234-5678", "1234-5678-90", "1 TUBE in 1 CARTON", "20200101", "", "N", "N"]) + "\n")
         files[directory] = (pf, kf)
+    pf, kf = os.path.join(folder, "unfinished_product.txt"), os.path.join(folder, "unfinished_package.txt")
+    names = loads.UNFINISHED_PRODUCT_COLUMNS
+    _write(pf, "\t".join(names) + "\n" + "\t".join(["9_c", *names[1:]]) + "\n")
+    _write(kf, "\t".join(loads.UNFINISHED_PACKAGE_COLUMNS) + "\n" + "\t".join(["9_c", "1234-5678", "1234-5678-91", "1 DRUM", "", ""]) + "\n")
+    files["unfinished"] = (pf, kf)
     target = os.path.join(folder, "published")
     loads.refresh_fda_directory(spark, files, target)
     table = spark.read.parquet(target)
     rows = {r["directory"]: r for r in table.collect()}
-    assert set(rows) == {"listed", "excluded"}
+    assert set(rows) == {"listed", "excluded", "unfinished"}
+    assert rows["unfinished"]["labelername"] == "labelername" and rows["unfinished"]["proprietaryname"] is None
     assert rows["listed"]["ndc11"] == "01234567890" and rows["listed"]["proprietaryname"] == "Crème"
     assert rows["excluded"]["labelername"] == "Laboratoire Sàrl"
 
@@ -53,8 +59,11 @@ def test_null_product_id_fails_the_directory_load(spark):
         if c not in packages.columns:
             packages = packages.withColumn(c, packages["productndc"])
     products = spark.createDataFrame([], ", ".join(f"{c} string" for c in loads.DIRECTORY_PRODUCT_COLUMNS + ["directory"]))
+    nameless = spark.createDataFrame([[None, *["listed"] * (len(products.columns) - 1)]], products.schema)
     with pytest.raises(Exception):
         directory_packages(packages, products).collect()
+    with pytest.raises(Exception):
+        directory_packages(packages.fillna("1_a"), nameless).collect()
 
 
 def test_quarantine_and_snapshot_load(spark):

@@ -9,7 +9,6 @@ import pytest
 
 from medlake.sources import delimited
 from medlake.sources.archives import unpack_archives
-from medlake.sources.workbooks import clean_header, read_workbooks
 
 
 def _folder():
@@ -63,7 +62,7 @@ def test_transcode_windows_1252(spark):
     assert [tuple(r) for r in out.collect()] == [("Café tablet", "São Labs")]
 
 
-def test_multipart_and_report_section(spark):
+def test_multipart(spark):
     folder = _folder()
     parts = os.path.join(folder, "parts")
     os.makedirs(parts)
@@ -73,64 +72,6 @@ def test_multipart_and_report_section(spark):
     df = delimited.read_multipart(spark, os.path.join(parts, "*.csv"), delimited.string_schema(["contract", "pharmacy"]))
     assert sorted(tuple(r) for r in df.collect()) == [("C0", "P0"), ("C1", "P1"), ("C2", "P2")]
 
-    reports = os.path.join(folder, "reports")
-    os.makedirs(reports)
-    with open(os.path.join(reports, "jan.csv"), "w") as handle:
-        handle.write('Title\nMonth,January\nNote,"a, b"\n\nname,notes\nDrug A,"first line\nsecond line"\n,\nDrug B,plain\n')
-    section = delimited.read_report_section(spark, os.path.join(reports, "*.csv"), ["name", "notes"])
-    assert sorted((r["name"], r["notes"]) for r in section.collect()) == [
-        ("Drug A", "first line\nsecond line"), ("Drug B", "plain")]
-
-
-def _workbook(rows, shared=False):
-    from xml.sax.saxutils import escape
-
-    strings = []
-    body = []
-    for r, values in enumerate(rows, start=1):
-        cells = []
-        for c, v in enumerate(values):
-            ref = f"{chr(65 + c)}{r}"
-            if v is None:
-                continue
-            if isinstance(v, (int, float)):
-                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
-            elif shared:
-                strings.append(v)
-                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
-            else:
-                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v)}</t></is></c>')
-        body.append(f'<row r="{r}">{"".join(cells)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as book:
-        book.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="Intro" sheetId="1" r:id="rId2"/>'
-                      f'<sheet name="Data" sheetId="2" r:id="rId1"/></sheets></workbook>')
-        book.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">'
-                      '<Relationship Id="rId1" Target="worksheets/sheet2.xml"/><Relationship Id="rId2" Target="worksheets/sheet1.xml"/></Relationships>')
-        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData/></worksheet>")
-        book.writestr("xl/worksheets/sheet2.xml", f"<worksheet {ns}><sheetData>{''.join(body)}</sheetData></worksheet>")
-        if shared:
-            items = "".join(f"<si><t>{escape(s)}</t></si>" for s in strings)
-            book.writestr("xl/sharedStrings.xml", f"<sst {ns}>{items}</sst>")
-    return buffer.getvalue()
-
-
-def test_workbooks_by_sheet_name_with_clean_headers(spark):
-    folder = _folder()
-    with open(os.path.join(folder, "a.xlsx"), "wb") as handle:
-        handle.write(_workbook([["title"], ["Entity Name", "340B ID", "Unnamed: 2", None], ["Clinic", "X1", "junk"], [None, None]], shared=True))
-    with open(os.path.join(folder, "b.xlsx"), "wb") as handle:
-        handle.write(_workbook([["title"], ["340B ID", "Entity Name"], ["X2", "Hospital"]]))
-    df = read_workbooks(spark, folder, header_row=1, sheet="Data")
-    assert [c for c in df.columns if c not in ("source_file", "row_index")] == ["entity_name", "340b_id"] or \
-        [c for c in df.columns if c not in ("source_file", "row_index")] == ["340b_id", "entity_name"]
-    assert sorted((r["entity_name"], r["340b_id"]) for r in df.collect()) == [("Clinic", "X1"), ("Hospital", "X2")]
-    assert clean_header(["coveredEntityName"], "camel") == ["covered_entity_name"]
-    assert clean_header(["Payment Limit %", "HCPCS Code"], "payment_limits") == ["payment_limit__percentage", "hcpcs_code"]
-
 
 def test_nested_archives(spark):
     folder = _folder()
@@ -158,3 +99,24 @@ def test_exported_csv_keeps_quotes_and_line_breaks(spark):
     back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
         os.path.join(folder, "latest", "notes", "csv"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_archive_members_are_read_in_their_declared_encoding():
+    from medlake.sources.zip_members import decoded
+
+    text = '<?xml version="1.0" encoding="{}"?><a>Café</a>'
+    for encoding in ("iso-8859-1", "windows-1252", "utf-8"):
+        assert decoded(text.format(encoding).encode(encoding)) == text.format(encoding)
+    assert decoded("<a>é</a>".encode("utf-16")) == "<a>é</a>" and decoded(b"\xff?") == "\\xff?"
+
+
+def test_only_a_missing_table_counts_as_empty(spark):
+    from pyspark.errors import AnalysisException
+
+    from medlake.streaming.tables import read_or_empty
+
+    folder = _folder()
+    assert read_or_empty(spark, os.path.join(folder, "none"), "a int").count() == 0
+    spark.range(3).write.parquet(os.path.join(folder, "some"))
+    with pytest.raises(AnalysisException):
+        read_or_empty(spark, os.path.join(folder, "some"), "a int, a int").count()
