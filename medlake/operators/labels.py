@@ -143,7 +143,7 @@ def label_panel_ndcs(extracted: DataFrame) -> DataFrame:
 
 
 def images_by_position(extracted: DataFrame) -> DataFrame:
-    """(set_id, ndc, image): the image of rank n in a panel with the valid panel code of rank n."""
+    """The image of rank n in a panel with the valid panel code of rank n."""
     images = label_panel_images(extracted)
     panel_codes = label_panel_ndcs(extracted)
     return images.join(
@@ -151,7 +151,7 @@ def images_by_position(extracted: DataFrame) -> DataFrame:
         (images.document_id == panel_codes.document_id)
         & (images.panel_line == panel_codes.panel_line)
         & (images.image_rank == panel_codes.ndc_rank),
-    ).select(images.set_id, panel_codes.ndc, F.col("image"))
+    ).select(images.document_id, images.set_id, images.panel_line, "image_rank", "ndc", "image")
 
 
 def images_by_filename(extracted: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def images_by_filename(extracted: DataFrame) -> DataFrame:
 
 def ndcs_to_label_images(extracted: DataFrame) -> DataFrame:
     """Label images linked to package codes by panel position or by the code in the file name."""
-    pairs = images_by_position(extracted).unionByName(images_by_filename(extracted)).distinct()
+    pairs = images_by_position(extracted).select("set_id", "ndc", "image").unionByName(images_by_filename(extracted)).distinct()
     return pairs.select(
         "set_id",
         "ndc",

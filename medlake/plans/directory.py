@@ -81,3 +81,9 @@ def product_classes(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_fda_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Package-level table of the three directories with normalized codes."""
     return directory_ops.directory_packages(_packages(spark, folder), _products(spark, folder))
+
+
+def therapeutic_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Therapeutic-equivalence code of each listed package, from the approved-products list."""
+    listed = refresh_fda_directory(spark, folder).where("directory = 'listed'")
+    return directory_ops.therapeutic_equivalence(listed, read_table(spark, folder, "orange_book")).distinct()

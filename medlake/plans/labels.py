@@ -105,3 +105,8 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
         F.size("ndcs").cast("int").alias("n_ndcs"),
         F.size("panels").cast("int").alias("n_panels"),
     )
+
+
+def images_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Label images matched to package codes by their rank within the same panel."""
+    return ops.images_by_position(_extracted(spark, folder, shared=True))

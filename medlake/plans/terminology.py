@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medlake.operators import terminology as t
 from medlake.sources.tables import read_table
@@ -128,3 +129,11 @@ def label_substances(spark: SparkSession, folder: str) -> DataFrame:
 def atc_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Five-level classification of each level-5 class atom."""
     return t.atc_hierarchy(_atoms(spark, folder), _attrs(spark, folder))
+
+
+def display_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Display name, synonyms and strength of each current display term."""
+    terms = read_table(spark, folder, "rxterms")
+    # a name's synonym is missing on some of its rows
+    synonyms = t.display_names(terms).groupBy("name").agg(F.array_sort(F.collect_set("synonyms")).alias("synonyms"))
+    return t.display_strengths(terms).join(synonyms, "name").select("rxcui", "name", "synonyms", "strength")
