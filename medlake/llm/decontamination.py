@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.sized import counted
-from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, let, run_hashes, words
+from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, run_hashes, words
 from medlake.session import write_checkpoint
 
 #: Benchmark windows sent to every executor at once (about 100 bytes each); the
