@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.components import alike_in_size, connected_components, pairs_still_apart
 from medlake.llm.sized import counted
-from medlake.llm.words import ascii_lower, let, run_hashes, words
+from medlake.llm.words import ascii_lower, run_hashes, words
 from medlake.session import write_checkpoint
 
-#: Minima per signature, dealt out to bands.  Two sets of
-#: similarity 0.8 share no band once in 300,000 times: (1 - 0.8**5) ** 32.
-BANDS, ROWS = 32, 5
+#: Minima per signature, dealt out to bands.  Two sets of similarity 0.8 share no
+#: band once in 100,000 times, (1 - 0.8**8) ** 64; two of similarity 0.4, such as
+#: documents that quote the same passage, share one in 4 % of cases.
+BANDS, ROWS = 64, 8
 MINIMA = BANDS * ROWS
 #: Low bits kept of each minimum, and how many minima fill one 64-bit word.
 KEPT_BITS, PER_WORD = 2, 32
-#: Estimates are trusted on sets that fill the signature, and only to drop pairs
-#: that lie at least five standard errors (0.04 each) below the threshold.
-LEAST_ESTIMATED_SET, ESTIMATE_MARGIN = 400, 0.2
-#: Minima come from one hash per shingle, spread over MINIMA ranges, in sets of at
-#: least this many shingles, and from MINIMA hashes per shingle in sets of at most
-#: so many.  Sets in between have both kinds, so similar sets always share a kind.
-LEAST_SPREAD_SET, MOST_REHASHED_SET = 100, 128
-
+#: Estimates only drop pairs that lie at least five standard errors below the
+#: threshold (0.02 each, up to 0.04 for sets of a few shingles).
+ESTIMATE_MARGIN = 0.2
+#: Shingles hashed at once, which fit a core's cache; a longer document goes alone.
+SHINGLES_AT_ONCE = 100_000
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -95,58 +97,48 @@ def _shingles(text: Column, shingle_words: int) -> Column:
 
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, two hashes of the whole set, packed low bits and band keys of each document."""
+    shingles = docs.select("doc_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
+    return shingles.mapInArrow(
+        _signed, "doc_id long, n_shingles int, set_hash long, set_hash_2 long, packed array<long>, bands array<long>"
+    )
 
-    def bucket(shingle: Column) -> Column:
-        # the top 20 of 63 bits choose one of MINIMA ranges, in the order of the hashes
-        return F.shiftright(F.shiftright(shingle, 43) * MINIMA, 20).cast("int")
-
-    def minima(ordered: Column) -> Column:
-        """The smallest hash of each range; an empty range takes that of the next one, cyclically."""
-        first = F.filter(ordered, lambda x, i: (i == 0) | (bucket(x) != bucket(F.get(ordered, F.greatest(i - 1, F.lit(0))))))
-
-        def filled(least: Column) -> Column:
-            before = lambda i: F.when(i == 0, -1).otherwise(bucket(F.get(least, F.greatest(i - 1, F.lit(0)))))
-            runs = F.flatten(F.transform(least, lambda x, i: F.array_repeat(x, bucket(x) - before(i))))
-            return F.concat(runs, F.array_repeat(F.get(least, F.lit(0)), MINIMA - F.size(runs)))
-
-        return let(first, filled)
-
-    def packed(least: Column) -> Column:
-        word = lambda k: F.aggregate(
-            F.slice(least, k * PER_WORD + 1, PER_WORD), F.lit(0).cast("long"),
-            lambda acc, x: F.shiftleft(acc, KEPT_BITS).bitwiseOR(x.bitwiseAND(F.lit(2**KEPT_BITS - 1).cast("long"))),
-        )
-        return F.array(*[word(k) for k in range(MINIMA // PER_WORD)])
-
-    def bands(least: Column, kind: int) -> Column:
-        # minima far apart, since neighbours may repeat where a range was empty
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(BANDS - 1)),
-            lambda j: F.xxhash64(F.lit(kind), j, *[F.get(least, j + k * BANDS) for k in range(ROWS)]),
-        )
-
-    def rehashed(ordered: Column) -> Column:
-        each = F.transform(F.sequence(F.lit(0), F.lit(MINIMA - 1)), lambda j: F.array_min(F.transform(ordered, lambda x: F.xxhash64(x, j))))
-        return let(each, lambda least: bands(least, 1))
 
-    def all_bands(ordered: Column, least: Column) -> Column:
-        size = F.size(ordered)
-        return (
-            F.when(size < LEAST_SPREAD_SET, rehashed(ordered))
-            .when(size > MOST_REHASHED_SET, bands(least, 0))
-            .otherwise(F.concat(rehashed(ordered), bands(least, 0)))
-        )
-
-    positive = lambda shingle: shingle.bitwiseAND(F.lit(2**63 - 1))
-    ordered = F.array_sort(F.transform(F.col("shingles"), positive))
-    signature = let(ordered, lambda s: let(minima(s), lambda m: F.struct(
-        F.xxhash64(s).alias("set_hash"), F.xxhash64(F.lit(1), s).alias("set_hash_2"), packed(m).alias("packed"), all_bands(s, m).alias("bands"),
-    )))
-    return (
-        docs.select("doc_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
-        .select("doc_id", F.size("shingles").alias("n_shingles"), F.when(F.size("shingles") > 0, signature).alias("s"))
-        .select("doc_id", "n_shingles", "s.*")
-    )
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    random = np.random.default_rng(8)  # the same numbers in every task
+    factors = random.integers(0, 2**63, MINIMA, np.uint64) * 2 + 1
+    of_row, of_band = random.integers(0, 2**63, ROWS, np.uint64) * 2 + 1, random.integers(0, 2**63, BANDS, np.uint64)
+    shifts = np.arange(0, 64, KEPT_BITS, dtype=np.uint64)
+
+    for batch in batches:
+        lists = batch.column("shingles")
+        ends = lists.offsets.to_numpy().astype(np.int64)
+        hashes = lists.values.to_numpy().view(np.uint64)
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + SHINGLES_AT_ONCE, "right")) - 1)
+            sizes = np.diff(ends[first : last + 1])
+            filled = sizes > 0
+            starts = (ends[first:last] - ends[first])[filled]
+            own = hashes[ends[first] : ends[last]]
+            minima = np.zeros((last - first, MINIMA), np.uint64)
+            sums = np.zeros((2, last - first), np.uint64)
+            if len(starts):
+                for j, factor in enumerate(factors):
+                    minima[filled, j] = np.minimum.reduceat(own * factor, starts)
+                sums[0, filled] = np.add.reduceat(own, starts)
+                sums[1, filled] = np.add.reduceat((own ^ (own >> np.uint64(32))) * factors[0], starts)
+            low = (minima & np.uint64(2**KEPT_BITS - 1)).reshape(-1, MINIMA // PER_WORD, PER_WORD)
+            packed = np.bitwise_or.reduce(low << shifts, axis=2)
+            bands = (minima.reshape(-1, BANDS, ROWS) * of_row).sum(axis=2, dtype=np.uint64) ^ of_band
+            column = lambda values: pa.array(values.view(np.int64))
+            fixed = lambda values: pa.ListArray.from_arrays(
+                np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), column(np.ascontiguousarray(values).ravel())
+            )
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, last - first), pa.array(sizes.astype(np.int32)), column(sums[0]), column(sums[1]), fixed(packed), fixed(bands)],
+                ["doc_id", "n_shingles", "set_hash", "set_hash_2", "packed", "bands"],
+            )
+            first = last
 
 
 def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,7 +156,7 @@ def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: in
     estimate = (1 - differing / MINIMA - chance) / (1 - chance)
     likely = (
         pairs.join(of("a"), "a").join(of("b"), "b").where(alike_in_size("n_a", "n_b", percent))
-        .where((F.least("n_a", "n_b") < LEAST_ESTIMATED_SET) | (estimate >= percent / 100 - ESTIMATE_MARGIN))
+        .where(estimate >= percent / 100 - ESTIMATE_MARGIN)
         .select("a", "b")
     )
     shared = F.size(F.array_intersect("s_a", "s_b"))
