@@ -58,18 +58,29 @@ def alike_in_size(n_a: Column | str, n_b: Column | str, percent: int) -> Column:
 def pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
     """Pairs of a band whose members lie in different components so far, as ``a`` and ``b``.
 
-    ``labelled`` has ``band``, ``member``, ``n_member`` (its size) and ``component``.
+    ``labelled`` has ``band``, ``member``, ``n_member`` (its size), ``most_shared``
+    (how much of it any other member can have in common with it) and ``component``.
 
     One of any two such members is outside the band's largest component, so only
-    those outside meet the whole band.
+    those outside meet the band.  They do so only where what both can share is
+    enough for a similarity of ``percent``; a member that shares too little even
+    for the band's smallest partner meets nobody.
     """
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"), F.min("n_member").alias("least"))
     mixed = sizes.groupBy("band").agg(
-        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts")
+        F.max(F.struct("n", "component")).getField("component").alias("largest"),
+        F.count("*").alias("parts"), F.min("least").alias("least"),
     ).where("parts > 1")
     mixed = labelled.join(mixed, "band")
-    outside = mixed.where("component <> largest").select(
-        "band", F.col("member").alias("a"), F.col("component").alias("component_a"), F.col("n_member").alias("n_a")
+
+    def enough(shared: Column, n_a: str, n_b: str) -> Column:
+        return shared * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+
+    outside = mixed.where((F.col("component") != F.col("largest")) & enough(F.col("most_shared"), "n_member", "least")).select(
+        "band", F.col("member").alias("a"), F.col("component").alias("component_a"),
+        F.col("n_member").alias("n_a"), F.col("most_shared").alias("most_a"),
+    )
+    met = outside.join(mixed, "band").where(
+        (F.col("component") != F.col("component_a")) & enough(F.least("most_a", "most_shared"), "n_a", "n_member")
     )
-    met = outside.join(mixed, "band").where((F.col("component") != F.col("component_a")) & alike_in_size("n_a", "n_member", percent))
     return met.select(F.greatest("a", "member").alias("a"), F.least("a", "member").alias("b")).distinct()

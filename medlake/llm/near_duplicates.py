@@ -43,8 +43,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
 
     Documents with equal sets are first reduced to one representative.  In every
     band the members meet the smallest one only; what is still apart after that
-    is compared with the rest of its band, so no link is lost and a group of
-    near copies does not cost the square of its size.
+    is compared with the rest of its band, unless too many of its shingles occur
+    nowhere else.  So no link is lost, and a group of near copies does not cost
+    the square of its size.
     """
     docs = docs.select("doc_id", "text")
     signed = write_checkpoint(_signatures(docs, shingle_words))
@@ -70,7 +71,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     labelled = shared.where("n > 2").join(found, "member", "left").select(
         "band", "member", "n_member", F.coalesce("component", "member").alias("component")
     )
-    more = _confirmed(pairs_still_apart(write_checkpoint(labelled), percent), packed, sets, percent)
+    labelled = write_checkpoint(_with_most_shared(write_checkpoint(labelled), sets))
+    more = _confirmed(pairs_still_apart(labelled, percent), packed, sets, percent)
 
     components = connected_components(links.union(more).union(same_set))
     return (
@@ -141,6 +143,22 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = last
 
 
+def _with_most_shared(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``most_shared``: the member's shingles less those that no other member of a band still apart has."""
+    apart = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    members = labelled.join(apart, "band", "left_semi").select(F.col("member").alias("doc_id")).distinct()
+    own = (
+        sets.join(members, "doc_id", "left_semi").select("doc_id", F.explode("s").alias("shingle"))
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+        .groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    )
+    # where rows repeat a doc_id, their shingles cannot be told apart, and none is counted as its own
+    own = own.join(sets.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi").withColumnRenamed("doc_id", "member")
+    return labelled.join(own, "member", "left").select(
+        *labelled.columns, (F.col("n_member") - F.coalesce("n_own", F.lit(0))).alias("most_shared")
+    )
+
+
 def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets reach the threshold."""
     of = lambda side: packed.select(
