@@ -265,7 +265,7 @@ def product_ddd(hierarchy: DataFrame, doses: DataFrame, route_forms: DataFrame)
         "ingredient_component_name",
     ).distinct()
     dose = doses.select(F.col("rxcui").alias("ingredient_component_rxcui"), "ddd", "uom", "adm_route", "note")
-    allowed = F.broadcast(route_forms.select(F.col("route").alias("adm_route"), F.col("form").alias("dose_form_name")))
+    allowed = route_forms.select(F.col("route").alias("adm_route"), F.col("form").alias("dose_form_name"))
     return products.join(dose, "ingredient_component_rxcui").join(allowed, ["adm_route", "dose_form_name"], "left_semi").select(
         *products.columns, "ddd", "uom", "adm_route", "note"
     ).distinct()

@@ -20,6 +20,7 @@ from medlake.sources.delimited import CSV_WRITE
 from medlake.operators import quality
 from medlake.plans import catalog, directory, enrichment, labels, pricing, publish, safety
 from medlake.plans import quality as quality_jobs
+from medlake.session import write_checkpoint
 from medlake.sources.tables import read_table
 
 # The published marts and the job that builds each.
@@ -177,14 +178,16 @@ def check_mart(name: str, table: DataFrame) -> None:
 
 
 def build_marts(spark: SparkSession, folder: str, warehouse: str, marts=None) -> DataFrame:
-    """Rebuild the marts from the lake folder into ``warehouse``; one row per mart with its row count."""
+    """Rebuild the marts from the lake folder into ``warehouse``; one row per mart with its row count.
+
+    A mart is checked before it replaces the published one, which stays when the check fails.
+    """
     counts = []
     for name in marts or MARTS:
-        path = os.path.join(warehouse, name)
-        publish.replace_table(with_descriptions(MARTS[name](spark, folder)), path)
-        written = spark.read.parquet(path)
-        check_mart(name, written)
-        counts.append((name, written.count()))
+        built = write_checkpoint(with_descriptions(MARTS[name](spark, folder)))
+        check_mart(name, built)
+        publish.replace_table(built, os.path.join(warehouse, name))
+        counts.append((name, built.count()))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 

@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from medlake.operators import coverage, directory, hospitals, quality, terminology
@@ -110,6 +111,18 @@ def test_build_and_export_marts(spark, data_root):
     assert spark.read.parquet(os.path.join(root, "out", "2026-01-05", "pack_size", "parquet")).count() == built["pack_size"]
 
 
+def test_failed_check_keeps_the_published_mart(spark, monkeypatch, tmp_path):
+    from medlake.plans import marts
+
+    monkeypatch.setattr(marts, "MARTS", {"codes": lambda session, folder: session.createDataFrame([(folder,), (folder,)], "code string")})
+    monkeypatch.setattr(marts, "MART_CHECKS", {})
+    marts.build_marts(spark, "good", str(tmp_path))
+    monkeypatch.setattr(marts, "MART_CHECKS", {"codes": (["code"], ["code"])})
+    with pytest.raises(marts.MartCheckError):
+        marts.build_marts(spark, "repeated", str(tmp_path))
+    assert {row.code for row in spark.read.parquet(str(tmp_path / "codes")).collect()} == {"good"}
+
+
 def test_conform_source(spark):
     from medlake.operators.conform import conform_source
 
