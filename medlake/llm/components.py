@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def alike_in_size(n_a: Column | str, n_b: Column | str, percent: int) -> Column:
     return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
 
 
-def pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
+def pairs_still_apart(labelled: DataFrame, percent: int, looks: Sequence[str] = (), possible: Column | None = None) -> DataFrame:
     """Pairs of a band whose members lie in different components so far, as ``a`` and ``b``.
 
     ``labelled`` has ``band``, ``member``, ``n_member`` (its size), ``most_shared``
@@ -64,7 +66,9 @@ def pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
     One of any two such members is outside the band's largest component, so only
     those outside meet the band.  They do so only where what both can share is
     enough for a similarity of ``percent``; a member that shares too little even
-    for the band's smallest partner meets nobody.
+    for the band's smallest partner meets nobody.  ``possible`` may rule out more
+    pairs by the columns ``looks`` and ``n_member`` of one and ``<look>_a`` and
+    ``n_a`` of the other.
     """
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"), F.min("n_member").alias("least"))
     mixed = sizes.groupBy("band").agg(
@@ -79,8 +83,10 @@ def pairs_still_apart(labelled: DataFrame, percent: int) -> DataFrame:
     outside = mixed.where((F.col("component") != F.col("largest")) & enough(F.col("most_shared"), "n_member", "least")).select(
         "band", F.col("member").alias("a"), F.col("component").alias("component_a"),
         F.col("n_member").alias("n_a"), F.col("most_shared").alias("most_a"),
+        *[F.col(look).alias(f"{look}_a") for look in looks],
     )
     met = outside.join(mixed, "band").where(
         (F.col("component") != F.col("component_a")) & enough(F.least("most_a", "most_shared"), "n_a", "n_member")
+        & (F.lit(True) if possible is None else possible)
     )
     return met.select(F.greatest("a", "member").alias("a"), F.least("a", "member").alias("b")).distinct()
