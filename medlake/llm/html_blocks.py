@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|title|head)\b(?:.*?</\1\s*>|.*\Z)"
+    r"""|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b(?:.*?</\1\s*>|.*\Z)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.DOTALL | re.IGNORECASE,
@@ -84,7 +85,7 @@ def blocks_of(page: str | None) -> tuple[list[Block], list[str]]:
         if tag in _VOID or attributes.endswith("/"):
             continue
         _, container, outside = stack[-1]
-        outside = outside or tag in _ASIDE_TAGS or bool(attributes and tag not in ("body", "html") and _names(attributes) & _ASIDE_NAMES)
+        outside = outside or tag in _ASIDE_TAGS or bool(attributes and tag not in ("body", "head", "html") and _names(attributes) & _ASIDE_NAMES)
         if tag in _CONTAINERS and tag != "body" and not outside:
             paths.append(f"{paths[container]}>{_general(tag, attributes)}")
             around[len(paths) - 1] = (*around[container], len(paths) - 1)
