@@ -27,8 +27,8 @@ _FINDERS = {
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "national": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
-    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}|\(\d{3}\) ?\d{3}\.\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}(?!\.\d))(?![\w-])",
+    "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _FINDERS.items()))
 #: Every kind but a secret of letters alone holds one of these, which most texts lack.
@@ -82,7 +82,8 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     Found are e-mail addresses (the name is replaced), IPv4 addresses, dates from
     1900 to 2099, bank accounts and card numbers with valid check digits, national
     ids, phone numbers and long hexadecimal secrets.  What looks like one but is
-    not valid, such as 31 February or a long order number, stays.
+    not valid, such as 31 February or a long order number, stays.  Dates with
+    slashes are read month first where they are no date with the day first.
 
     Returns ``doc_id``, ``text``, ``n_replaced`` and ``kinds`` (count by kind),
     one row per row of ``docs``.  Null stays null and empty stays empty, with no
@@ -139,6 +140,9 @@ def _same_characters(value: str, key: bytes, alphabet: str = "") -> str:
 
 def _date(value: str, key: bytes) -> str | None:
     form = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
+    month_first = value[2] == value[5] == "/" and int(value[3:5]) > 12
+    if month_first:
+        form = "%m/%d/%Y"
     try:
         day = datetime.datetime.strptime(value, form).toordinal() - _FIRST_DAY
     except ValueError:
@@ -147,7 +151,8 @@ def _date(value: str, key: bytes) -> str | None:
         return None
     walk: Callable[[int], int] = lambda n: _number(permute(_digits(n, [271, 270]), [271, 270], key), [271, 270])
     day = walk(day)
-    while day >= _DAYS:  # the few numbers beyond the last day are walked through
+    # the few numbers beyond the last day are walked through, and days that would read as day first
+    while day >= _DAYS or (month_first and datetime.date.fromordinal(day + _FIRST_DAY).day <= 12):
         day = walk(day)
     return datetime.date.fromordinal(day + _FIRST_DAY).strftime(form)
 
