@@ -30,8 +30,16 @@ SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr eu
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 
 N_FEATURES = 11
-_WORD = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*")
-_DISGUISED = re.compile(r"[a-z]+[013457@$*]+[a-z]+")
+_WORD = re.compile(r"[@$]{0,3}[^\W_]+(?:[@$*]{1,3}[^\W_]+)*[@$]{0,3}")
+#: Signs between letters; at the ends they are common in plain words (mp3, $5, @name) and count in insults only.
+_DISGUISED = re.compile(r"[013457@$*]*[a-z]+(?:[013457@$*]+[a-z]+)+[013457@$*]*")
+
+
+def _words(text: str) -> list[str]:
+    words = _WORD.findall(text.lower())
+    if "@" in text or "$" in text:  # signs at the ends belong to a word only if they stand for its letters
+        words = [word if word.translate(LOOKALIKES) in INSULTS else word.strip("@$") for word in words]
+    return words
 
 
 def toxicity_features(lexicon: dict[str, float]) -> Callable[[pd.Series], np.ndarray]:
@@ -40,11 +48,12 @@ def toxicity_features(lexicon: dict[str, float]) -> Callable[[pd.Series], np.nda
     def features(texts: pd.Series) -> np.ndarray:
         out = np.zeros((len(texts), N_FEATURES))
         for row, text in zip(out, texts, strict=True):
-            words = _WORD.findall(text.lower()) if text else []
+            words = _words(text) if text else []
             if not words:
                 continue
             distinct, n = set(words), len(words)
-            disguised = {w: w.translate(LOOKALIKES) for w in distinct if not w.isalpha() and _DISGUISED.fullmatch(w)}
+            disguised = {w: w.translate(LOOKALIKES) for w in distinct if not w.isalpha()}
+            disguised = {w: plain for w, plain in disguised.items() if plain in INSULTS or _DISGUISED.fullmatch(w)}
             bad = (distinct & INSULTS) | {w for w, plain in disguised.items() if plain in INSULTS}
             places = [i for i, w in enumerate(words) if w in bad] if bad else []
             near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - 5) : i + 6]) for i in places)
