@@ -12,10 +12,12 @@ from medlake.llm.decontamination import contamination
 from medlake.llm.main_text import main_texts
 from medlake.llm.mixing import mixed_copies
 from medlake.llm.near_duplicates import near_duplicates
+from medlake.llm.periodic_runs import periodic_runs
 from medlake.llm.pseudonyms import with_pseudonyms
 from medlake.llm.quality import quality_scores
 from medlake.llm.repeated_lines import without_repeated_lines
 from medlake.llm.search import top_documents
+from medlake.llm.shared_passages import without_shared_passages
 from medlake.llm.token_files import read_token_files, write_token_files
 from medlake.llm.toxicity import toxicity_scores
 from medlake.session import checkpoint_dir
@@ -92,3 +94,32 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier place of the corpus has already."""
     return without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses of passages that an earlier one has, and a digest of the rest."""
+    found = without_shared_passages(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """How often every document runs in circles, its most repetitive run, and digests of all runs and of the text without them.
+
+    The most repetitive run has the greatest length / period; ties: first start, then shortest period.
+    """
+    found = periodic_runs(docs)
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")
+    )))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"), (-F.col("most.period")).alias("period"),
+        F.expr("most.length * 1000 div -most.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
