@@ -9,7 +9,7 @@ at a time, breadth first, which finds common prefixes in order of length.  It st
 50 bytes, so longer common prefixes cost nothing more.
 
 Anchors that only one document has are left out before anything but their hashes is
-shuffled, and equal pieces are merged before they are sent on.
+shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medlake.llm.words import let
@@ -32,6 +32,8 @@ ANCHOR = 16
 MARKS = 1 << 28
 #: Pieces that meet in one task; they take about 70 bytes each.
 PIECES_AT_ONCE = 100_000
+#: Documents with one anchor from which on their equal pieces are merged before the shuffle to one task.
+FREQUENT = 10_000
 #: Texts that are hashed together, in bytes.
 BYTES_AT_ONCE = 1 << 19
 #: Spans that every executor can hold; they take about 40 bytes each.
@@ -53,7 +55,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     remove nothing from each other.  Rows without doc_id count as one document after
     all others.  An empty table gives an empty one; further columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))  # tells texts of one doc_id apart
     spans = write_checkpoint(_merged(_shared_spans(docs)))
     size = spans.agg(F.sum(F.size("removed"))).first()[0] or 0
     found = docs.join(
@@ -76,7 +78,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     )
 
 
-def _order(doc_id):
+def _order(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.lit(np.iinfo("int64").max))
 
 
@@ -85,23 +87,32 @@ def _shared_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.length("text") > 0).select(_order(F.col("doc_id")).alias("doc_id"), "text_hash", "text")
     anchors = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     anchors = write_checkpoint(anchors)
-    marks, expected = _marks(anchors), anchors.agg(F.sum("count")).first()[0] or 0
-    pieces = texts.mapInArrow(
-        _marked_pieces(marks), "doc_id long, text_hash long, start int, anchor long, piece binary"
-    ).withColumn("piece_hash", F.xxhash64("piece"))
+    expected, most = anchors.agg(F.sum("count"), F.max("count")).first()
+    groups = max(1, math.ceil((expected or 0) / PIECES_AT_ONCE))
+    group = F.pmod(F.xxhash64("anchor"), F.lit(groups))
 
+    def pieces(marks: np.ndarray) -> DataFrame:
+        return texts.mapInArrow(_marked_pieces(marks), "doc_id long, text_hash int, start int, anchor int, piece binary")
+
+    shared, frequent = _marks(anchors), _marks(anchors.where(F.col("count") > FREQUENT))
+    spans = pieces(shared & ~frequent).groupBy(group).applyInPandas(
+        _spans_in_group, "doc_id long, text_hash int, start int, stop int"
+    )
+    return spans.union(_spans_of_frequent(pieces(frequent), group)) if (most or 0) > FREQUENT else spans
+
+
+def _spans_of_frequent(pieces: DataFrame, group: Column) -> DataFrame:
+    """The same for anchors of very many documents: equal pieces are merged before they meet in one task."""
+    pieces = pieces.withColumn("piece_hash", F.xxhash64("piece"))
     different = pieces.groupBy("anchor", "piece_hash", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    groups = max(1, math.ceil(expected / PIECES_AT_ONCE))
-    compared = different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
-        _shared_in_group, "anchor long, piece_hash long, first long, spans array<struct<start:int,stop:int>>"
+    compared = different.groupBy(group).applyInPandas(
+        lambda some: _compared(some)[["anchor", "piece_hash", "first", "spans"]],
+        "anchor int, piece_hash long, first long, spans array<struct<start:int,stop:int>>",
     )
-    # the first document with a piece loses what others before it have; all later ones lose the whole piece
     places = pieces.select(*KEYS, "start", F.length("piece").alias("length"), "anchor", "piece_hash")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("stop")))
     found = places.join(compared, ["anchor", "piece_hash"]).withColumn(
-        "span", F.explode(F.when(
-            F.col("doc_id") > F.col("first"),
-            F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("stop"))),
-        ).otherwise(F.col("spans")))
+        "span", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("spans")))
     )
     return found.select(*KEYS, (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.stop")).alias("stop"))
 
@@ -147,20 +158,18 @@ def _marks(anchors: DataFrame) -> np.ndarray:
 
 
 def _marked_pieces(marks: np.ndarray) -> Callable:
-    shared = marks  # sent to the executors once, with the function
-
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in _some_texts(batch.column("text")):
                 row, start, stop, anchor = cut(data, offsets)
                 bit = anchor & (MARKS - 1)
-                of = np.flatnonzero(shared[bit >> 5] >> (bit & 31).astype("uint32") & 1)
+                of = np.flatnonzero(marks[bit >> 5] >> (bit & 31).astype("uint32") & 1)
                 whole = data.tobytes()
                 row = row[of]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array(row + first)), batch.column("text_hash").take(pa.array(row + first)),
-                        pa.array((start[of] - offsets[row]).astype("int32")), pa.array(anchor[of]),
+                        pa.array((start[of] - offsets[row]).astype("int32")), pa.array((anchor[of] >> 32).astype("int32")),
                         pa.array([whole[a:b] for a, b in zip(start[of].tolist(), stop[of].tolist(), strict=True)], pa.binary()),
                     ],
                     names=["doc_id", "text_hash", "start", "anchor", "piece"],
@@ -219,16 +228,33 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return row, start, stop, hashes[start]
 
 
-def _shared_in_group(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Of each piece, the parts that a document before its first one has too.  Pieces without company are left out."""
+def _compared(pieces: pd.DataFrame) -> pd.DataFrame:
+    """Of each different piece, the ``spans`` that a document before its ``first`` one has too.
+
+    Pieces that only one document has and that share nothing are left out.  The first
+    document with a piece loses these spans; all later ones lose the whole piece.
+    """
     pieces = pieces.reset_index(drop=True)
     compared = np.flatnonzero(pieces.anchor.duplicated(keep=False))
     spans: list[list[dict]] = [[] for _ in range(len(pieces))]
     for number, start, stop in earlier_parts([pieces.piece[i] for i in compared], pieces["first"].to_numpy()[compared]):
         spans[compared[number]].append({"start": start, "stop": stop})
     pieces["spans"] = spans
-    of_use = (pieces["last"] > pieces["first"]) | (pieces.spans.str.len() > 0)
-    return pieces.loc[of_use, ["anchor", "piece_hash", "first", "spans"]]
+    return pieces[(pieces["last"] > pieces["first"]) | (pieces.spans.str.len() > 0)]
+
+
+def _spans_in_group(places: pd.DataFrame) -> pd.DataFrame:
+    of_piece = places.groupby(["anchor", "piece"], sort=False).doc_id
+    compared = _compared(of_piece.agg(first="min", last="max").reset_index())
+    found = places.merge(compared, on=["anchor", "piece"])
+    later = found.doc_id > found["first"]
+    whole, parts = found[later], found[~later].explode("spans").dropna(subset="spans")
+    return pd.concat([
+        whole[KEYS].assign(start=whole.start, stop=whole.start + whole.piece.str.len()),
+        parts[KEYS].assign(
+            start=parts.start + parts.spans.str.get("start").astype("int64"), stop=parts.start + parts.spans.str.get("stop").astype("int64")
+        ),
+    ])
 
 
 def earlier_parts(pieces: list[bytes], documents: np.ndarray) -> Iterator[tuple[int, int, int]]:

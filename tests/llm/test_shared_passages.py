@@ -26,9 +26,10 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     return sorted(found, key=repr)
 
 
-@pytest.mark.parametrize("at_once", [100_000, 40])
-def test_equal_to_brute_force(spark, monkeypatch, at_once):
+@pytest.mark.parametrize(("at_once", "frequent"), [(100_000, 10_000), (40, 10_000), (40, 5), (100_000, 1)])
+def test_equal_to_brute_force(spark, monkeypatch, at_once, frequent):
     monkeypatch.setattr(module, "PIECES_AT_ONCE", at_once)
+    monkeypatch.setattr(module, "FREQUENT", frequent)
     rng = random.Random(11)
     passages = ["".join(rng.choice("abcde ü") for _ in range(rng.choice([30, 49, 50, 51, 70, 200]))) for _ in range(30)]
     rows: list[tuple] = [(i * 3, "".join(rng.choice([*passages, "ab" * 40, "-", "x" * 70, "yz é"]) for _ in range(rng.randrange(12)))) for i in range(150)]
