@@ -31,7 +31,7 @@ ANCHOR = 16
 #: Bits that mark shared anchors, 32 MB; where more data fills them, more pieces are compared in vain.
 MARKS = 1 << 28
 #: Pieces that meet in one task; they take about 70 bytes each.
-PIECES_AT_ONCE = 100_000
+PIECES_AT_ONCE = 20_000
 #: Documents with one anchor from which on their equal pieces are merged before the shuffle to one task.
 FREQUENT = 10_000
 #: Texts that are hashed together, in bytes.
@@ -237,7 +237,7 @@ def _compared(pieces: pd.DataFrame) -> pd.DataFrame:
     pieces = pieces.reset_index(drop=True)
     compared = np.flatnonzero(pieces.anchor.duplicated(keep=False))
     spans: list[list[dict]] = [[] for _ in range(len(pieces))]
-    for number, start, stop in earlier_parts([pieces.piece[i] for i in compared], pieces["first"].to_numpy()[compared]):
+    for number, start, stop in earlier_parts(pieces.piece.to_numpy()[compared].tolist(), pieces["first"].to_numpy()[compared]):
         spans[compared[number]].append({"start": start, "stop": stop})
     pieces["spans"] = spans
     return pieces[(pieces["last"] > pieces["first"]) | (pieces.spans.str.len() > 0)]
@@ -285,7 +285,7 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     keys = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
     ranks, length = np.ascontiguousarray(keys).view(">u8")[:, 0].astype("uint64"), 8
     while True:
-        order = np.argsort(ranks, kind="stable")
+        order = np.argsort(ranks)
         if length == LENGTH:
             return order[order < len(text)]
         in_order = ranks[order]
