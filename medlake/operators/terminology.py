@@ -448,6 +448,21 @@ def product_components(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     )
 
 
+def product_ingredient_ids(atoms: DataFrame, rels: DataFrame) -> DataFrame:
+    """Distinct clinical products and their single ingredients: the hierarchy's ids without names, forms and strengths."""
+    links = product_component_links(atoms, rels).where(F.col("side") == "clinical").select(
+        F.col("product_rxcui").alias("clinical_product_rxcui"), F.col("component_rxcui").alias("rxcui")
+    )
+    products = concept_ids(atoms, *CLINICAL_TTYS).select(F.col("rxcui").alias("clinical_product_rxcui")).distinct()
+    components = clinical_components(atoms, rels).select("rxcui", "ingredient_rxcui")
+    singles = ingredient_components(atoms, rels).select("ingredient_rxcui", "ingredient_component_rxcui")
+    return (
+        links.join(products, "clinical_product_rxcui", "left_semi").join(components, "rxcui").join(singles, "ingredient_rxcui")
+        .where(F.col("ingredient_component_rxcui").isNotNull())
+        .select("clinical_product_rxcui", "ingredient_component_rxcui").distinct()
+    )
+
+
 def product_hierarchy(atoms: DataFrame, rels: DataFrame, attrs: DataFrame) -> DataFrame:
     """Clinical products down to components, forms, ingredients, strengths and precise ingredients."""
     top = product_components(atoms, rels)

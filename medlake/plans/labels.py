@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from medlake.functions.ndc import ndc_to_11
+from medlake.operators import interactions, label_versions, terminology
 from medlake.operators import labels as ops
 from medlake.session import write_checkpoint
 from medlake.sources import labels as src
@@ -80,8 +83,6 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
     written to ``mismatch_path`` instead, once and with the reason in
     ``parse_error``.  Returns the ingested documents of the table.
     """
-    from pyspark.sql import functions as F
-
     from medlake.sources.archives import unpack_archives
     from medlake.streaming.tables import read_or_empty
 
@@ -110,3 +111,27 @@ def ingest_label_archives(spark: SparkSession, archive_path: str, table_path: st
 def images_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Label images matched to package codes by their rank within the same panel."""
     return ops.images_by_position(_extracted(spark, folder, shared=True))
+
+
+def _with_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed documents of the label table and of those that arrived since, each once."""
+    return src.extract_labels(read_table(spark, folder, "spl_labels").unionByName(read_table(spark, folder, "spl_updates")))
+
+
+def label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages added or withdrawn and interaction text reworded from each label version to the next."""
+    return label_versions.label_changes(_with_updates(spark, folder))
+
+
+def drug_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ingredients where current labels of the one name the other in their interaction text."""
+    atoms, rels, attrs = [read_table(spark, folder, name) for name in ("rxn_atoms", "rxn_rels", "rxn_attrs")]
+    parsed = _with_updates(spark, folder).select("set_id", "document_id", "version_number", "effective_date", "interaction_text", "ndcs")
+    labels = write_checkpoint(label_versions.newest_labels(parsed))  # read for its packages and twice for its texts
+    labels = labels.withColumn("ndcs", F.transform("ndcs", ndc_to_11))
+    packages = terminology.concept_ndcs(atoms, rels, attrs).select("ndc", "clinical_product_rxcui").distinct()
+    ingredients = packages.join(terminology.product_ingredient_ids(atoms, rels), "clinical_product_rxcui").select(
+        "ndc", F.col("ingredient_component_rxcui").alias("ingredient_rxcui")
+    ).distinct()
+    names = terminology.concepts(atoms, "IN").select(F.col("rxcui").alias("concept_id"), "name")
+    return interactions.drug_interactions(labels, ingredients, names)
