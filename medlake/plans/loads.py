@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.operators import directory as directory_ops
+from medlake.operators import hospitals
 from medlake.plans.publish import replace_table
-from medlake.sources import delimited
+from medlake.sources import catalog, delimited, responses
+from medlake.versioned import VersionedTable
 
 RRF_FILES = {"rxn_atoms": "RXNCONSO.RRF", "rxn_rels": "RXNREL.RRF", "rxn_attrs": "RXNSAT.RRF"}
 
@@ -32,6 +34,37 @@ def load_terminology_release(spark: SparkSession, release_folder: str, target_ro
     return out
 
 
+def load_source_files(spark: SparkSession, files: dict[str, str], target_root: str) -> DataFrame:
+    """Load release files into one typed table per source and report the rows written to each.
+
+    ``files`` maps a source of the catalogue to its path or pattern.  Each table
+    replaces its previous load once all its rows are written; a malformed row or a null
+    in a required column stops the job and leaves that table as it was.
+    """
+    counts = [
+        (name, VersionedTable(spark, os.path.join(target_root, name)).replace(catalog.read_source(spark, path, catalog.LAYOUTS[name])))
+        for name, path in files.items()
+    ]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def publish_hospital_profiles(spark: SparkSession, loaded_root: str, target: str) -> DataFrame:
+    """Derive one profile per hospital from the loaded cost reports and replace the table of profiles."""
+    reports, text_cells, number_cells = [
+        VersionedTable(spark, os.path.join(loaded_root, name)).read() for name in ("hcris_reports", "hcris_alpha", "hcris_nmrc")
+    ]
+    table = VersionedTable(spark, target)
+    table.replace(hospitals.hospital_profiles(reports, text_cells, number_cells))
+    return table.read()
+
+
+def publish_recalls(spark: SparkSession, saved_responses: DataFrame, target: str) -> DataFrame:
+    """Replace the table of recalls by those in the saved pages; a recall without number stops the job."""
+    table = VersionedTable(spark, target)
+    table.replace(responses.recall_reports(saved_responses))
+    return table.read()
+
+
 # Columns of the directory files, in file order.
 DIRECTORY_PRODUCT_COLUMNS = [
     "productid", "productndc", "producttypename", "proprietaryname", "proprietarynamesuffix", "nonproprietaryname",

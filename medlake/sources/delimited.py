@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-
+# Bytes 128 to 159 as Latin-1 reads them, and the characters that Windows-1252 has there.
+# Spark reads Latin-1 but not Windows-1252, which has all other bytes alike.
+LATIN_CONTROLS = "".join(map(chr, [128, *range(130, 141), 142, *range(145, 157), 158, 159]))
+WINDOWS_CHARACTERS = LATIN_CONTROLS.encode("latin-1").decode("cp1252")
 
 # CSV writing options: header row, quotes doubled inside quoted fields, and
 # leading and trailing blanks kept as written.
@@ -38,21 +40,31 @@ def read_delimited(
     header: bool = True,
     quoted: bool = True,
     multiline: bool = False,
+    date_format: str = "yyyy-MM-dd",
 ) -> DataFrame:
     """Typed positional load of comma, tab, pipe or tilde files; a bad row fails the load."""
-    if encoding.lower().replace("-", "") in ("windows1252", "cp1252"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    windows = encoding.lower().replace("-", "") in ("windows1252", "cp1252")
     reader = (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", header)
-        .option("encoding", encoding)
+        .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("mode", "FAILFAST")
+        .option("dateFormat", date_format)
         .option("multiLine", multiline)
         .option("enforceSchema", True)
     )
     reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "")
-    return reader.csv(paths)
+    rows = reader.csv(paths)
+    return _from_windows(rows) if windows else rows
+
+
+def _from_windows(rows: DataFrame) -> DataFrame:
+    """Text that was read as Latin-1 as Windows-1252 means it."""
+    return rows.select(*[
+        F.translate(f.name, LATIN_CONTROLS, WINDOWS_CHARACTERS).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+        for f in rows.schema
+    ])
 
 
 # Columns of the terminology release files, in file order.
@@ -115,14 +127,15 @@ def read_fixed_width(spark: SparkSession, paths, colspecs: list[tuple[str, int,
 
 def transcode_tsv(spark: SparkSession, source, target: str, encoding: str = "windows-1252") -> DataFrame:
     """Convert tab-separated files in a legacy encoding to UTF-8 CSV; returns the written rows."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    windows = encoding.lower().replace("-", "") in ("windows1252", "cp1252")
     df = (
         spark.read.option("sep", "\t")
         .option("header", True)
-        .option("encoding", encoding)
+        .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("quote", "")
         .option("mode", "FAILFAST")
         .csv(source)
     )
+    df = _from_windows(df) if windows else df
     df.write.mode("overwrite").options(**CSV_WRITE).option("encoding", "UTF-8").csv(target)
     return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(target)

@@ -3,7 +3,7 @@
 A micro-batch reads the header of each new document in the JVM (XPath on the
 label XML), keeps the newest version per set within the batch, and merges it
 into a table bucketed by set id: the newest of the stored and the new version
-wins.  The merge is a maximum, so replaying a batch changes nothing, and
+wins.  The table switches to a new version once it is complete.  The merge is a maximum, so replaying a batch changes nothing, and
 repeated or out-of-order documents give the same final table.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.streaming.tables import bucket_of, materialize, overwrite_buckets, read_or_empty
+from medlake.session import write_checkpoint
+from medlake.versioned import VersionedTable
 
 LABEL_SCHEMA = T.StructType(
     [
@@ -33,7 +34,6 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("version_number", T.IntegerType()),
         T.StructField("effective_date", T.StringType()),
         T.StructField("zip_file", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
@@ -72,22 +72,15 @@ class LabelVersionsStream:
         self.spark = spark
         self.source = source
         self.root = root
-        self.buckets = buckets
         self.files_per_batch = files_per_batch
-        self.table_path = os.path.join(root, "latest")
+        self.latest = VersionedTable(spark, os.path.join(root, "latest"), LATEST_SCHEMA, key="set_id", buckets=buckets)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = materialize(
-            newest_per_set(label_versions(batch)).withColumn("bucket", bucket_of(F.col("set_id"), self.buckets))
-        )
-        touched = fresh.select("bucket").distinct()
-        stored = read_or_empty(spark, self.table_path, LATEST_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = newest_per_set(stored.drop("bucket").unionByName(fresh.drop("bucket"))).withColumn(
-            "bucket", bucket_of(F.col("set_id"), self.buckets)
-        )
-        overwrite_buckets(materialize(merged), self.table_path)
+        fresh = write_checkpoint(newest_per_set(label_versions(batch)))  # parsed once, read twice
+        touched = self.latest.buckets_of(fresh)
+        if touched:
+            self.latest.replace(newest_per_set(self.latest.read(touched).unionByName(fresh)))
 
     def run(self, until_done: bool = True):
         stream = (
@@ -102,4 +95,4 @@ class LabelVersionsStream:
         return writer.start()
 
     def published(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).drop("bucket")
+        return self.latest.read()

@@ -4,10 +4,11 @@ Each micro-batch reduces its lines to interval aggregates (code, price, unit,
 effective date -> last release seen, newest description) and merges them into
 a state table bucketed by code.  The price history of every bucket the batch
 touched is then recomputed from the merged state and published, replacing
-those buckets only.  Because the state merge is a maximum, a batch replayed
-after a restart leaves the same state, and after all releases the published
-table equals the batch price history of the whole survey, whatever the order
-or split of the releases.
+those buckets only.  Both tables switch to a new version once it is complete, so
+a stop at any moment loses nothing.  Because the state merge is a maximum, a batch
+replayed after a restart leaves the same state, and after all releases the
+published table equals the batch price history of the whole survey, whatever the
+order or split of the releases.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medlake.operators import pricing
-from medlake.streaming.tables import bucket_of, materialize, overwrite_buckets, read_or_empty
+from medlake.versioned import VersionedTable
 
 SURVEY_SCHEMA = T.StructType(
     [
@@ -49,7 +49,6 @@ INTERVAL_SCHEMA = T.StructType(
             "latest",
             T.StructType([T.StructField("as_of_date", T.DateType()), T.StructField("ndc_description", T.StringType())]),
         ),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
@@ -66,29 +65,19 @@ class PriceHistoryStream:
         self.spark = spark
         self.source = source
         self.root = root
-        self.buckets = buckets
         self.files_per_batch = files_per_batch
-        self.state_path = os.path.join(root, "intervals")
-        self.history_path = os.path.join(root, "history")
+        self.state = VersionedTable(spark, os.path.join(root, "intervals"), INTERVAL_SCHEMA, key="ndc", buckets=buckets)
+        self.history = VersionedTable(spark, os.path.join(root, "history"), key="ndc", buckets=buckets)
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The micro-batch is read twice (its buckets, then the merge); the file
         # source replays it exactly, so it needs no copy of its own.
-        fresh = pricing.price_intervals(batch).withColumn("bucket", bucket_of(F.col("ndc"), self.buckets))
-        touched = fresh.select("bucket").distinct()
-        state = read_or_empty(spark, self.state_path, INTERVAL_SCHEMA)
-        kept = state.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = materialize(
-            pricing.merge_intervals(kept.unionByName(fresh.select(*INTERVAL_SCHEMA.fieldNames())).drop("bucket"))
-            .withColumn("bucket", bucket_of(F.col("ndc"), self.buckets))
-        )
-        overwrite_buckets(merged, self.state_path)
-        history = pricing.history_from_intervals(merged.drop("bucket")).withColumn(
-            "bucket", bucket_of(F.col("ndc"), self.buckets)
-        )
-        overwrite_buckets(history, self.history_path)
+        fresh = pricing.price_intervals(batch).select(*INTERVAL_SCHEMA.fieldNames())
+        touched = self.state.buckets_of(fresh)
+        if touched:
+            self.state.replace(pricing.merge_intervals(self.state.read(touched).unionByName(fresh)))
+            self.history.replace(pricing.history_from_intervals(self.state.read(touched)))
 
     def run(self, until_done: bool = True):
         """Start the stream; with ``until_done`` process the files present and stop."""
@@ -106,4 +95,4 @@ class PriceHistoryStream:
 
     def published(self) -> DataFrame:
         """The maintained price history."""
-        return self.spark.read.parquet(self.history_path).drop("bucket")
+        return self.history.read()

@@ -1,16 +1,9 @@
-"""Bucketed Parquet tables that micro-batches can rewrite in part."""
+"""Reading tables that may not exist yet."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
-
-from medlake.session import write_checkpoint
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -21,19 +14,3 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df`` and leave the others untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage, so the
-    tables it was read from can be overwritten next."""
-    return write_checkpoint(df)
