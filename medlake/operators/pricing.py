@@ -250,6 +250,57 @@ def current_prices(enriched: DataFrame) -> DataFrame:
     )
 
 
+def generic_savings(enriched: DataFrame) -> DataFrame:
+    """For each brand package priced now, the cheapest generic of its clinical product and what switching saves per unit.
+
+    Only prices in the same unit compare.  A brand without generics keeps its row.
+    """
+    now = enriched.where("is_last_price AND is_from_current_release AND clinical_product_rxcui IS NOT NULL")
+    brands = now.where("brand_vs_generic = 'brand'").select(
+        "ndc", "product_rxcui", "product_name", "clinical_product_rxcui", "pricing_unit", F.col("nadac_per_unit").alias("brand_price")
+    ).distinct()
+    price_and_code = F.struct(F.col("nadac_per_unit").alias("price"), "ndc")
+    generics = now.where("brand_vs_generic = 'generic'").groupBy("clinical_product_rxcui", "pricing_unit").agg(
+        F.count_distinct("ndc").alias("n"), F.min(F.when(F.col("nadac_per_unit").isNotNull(), price_and_code)).alias("cheapest")
+    )
+    saving = F.col("brand_price") - F.col("cheapest.price")
+    return brands.join(generics, ["clinical_product_rxcui", "pricing_unit"], "left").select(
+        "ndc", "product_rxcui", "product_name", "clinical_product_rxcui", "pricing_unit", "brand_price",
+        F.coalesce("n", F.lit(0)).alias("generic_count"),
+        F.col("cheapest.ndc").alias("generic_ndc"), F.col("cheapest.price").alias("generic_price"),
+        saving.cast("decimal(13,5)").alias("saving"),
+        F.round(saving / F.nullif("brand_price", F.lit(0).cast("decimal(12,5)")), 6).cast("decimal(18,6)").alias("saving_fraction"),
+    )
+
+
+def shortage_alternatives(shortage_items: DataFrame, ndcs_to_products: DataFrame, current: DataFrame) -> DataFrame:
+    """For each package code in shortage, other packages of its clinical product that no shortage affects, with their price.
+
+    An affected code without clinical product, and a product without alternatives,
+    keep one row whose other columns are null.
+    """
+    items = shortage_items.where(F.col("ndc_11").isNotNull()).select("detail_url", "ndc_11", "ndc_type").distinct()
+    affected = items.where("ndc_type = 'affected'").drop("ndc_type")
+    available = items.where("ndc_type = 'available'").select("detail_url", F.col("ndc_11").alias("alternative_ndc"), F.lit(True).alias("listed"))
+    packages = ndcs_to_products.where(F.col("clinical_product_rxcui").isNotNull())
+    products = packages.select(F.col("ndc").alias("ndc_11"), "clinical_product_rxcui").distinct()
+    alternatives = packages.where("active").select("clinical_product_rxcui", F.col("ndc").alias("alternative_ndc")).distinct().join(
+        affected.select(F.col("ndc_11").alias("alternative_ndc")).distinct(), "alternative_ndc", "left_anti"
+    )
+    prices = current.select(F.col("ndc").alias("alternative_ndc"), "nadac_per_unit", "pricing_unit", "is_from_current_release")
+    return (
+        affected.join(products, "ndc_11", "left")
+        .join(alternatives, "clinical_product_rxcui", "left")
+        .join(available, ["detail_url", "alternative_ndc"], "left")
+        .join(prices, "alternative_ndc", "left")
+        .select(
+            "detail_url", "ndc_11", "clinical_product_rxcui", "alternative_ndc",
+            F.when(F.col("alternative_ndc").isNotNull(), F.coalesce("listed", F.lit(False))).alias("listed_available"),
+            "nadac_per_unit", "pricing_unit", "is_from_current_release",
+        )
+    )
+
+
 def current_pack_cost(pack_sizes: DataFrame, history: DataFrame) -> DataFrame:
     """What one package costs now: the current unit price times the units per package."""
     last = history.where("is_last_price").select(

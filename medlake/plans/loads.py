@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from medlake.operators import directory as directory_ops
 from medlake.operators import hospitals
 from medlake.plans.publish import replace_table
-from medlake.sources import catalog, delimited, responses
+from medlake.sources import catalog, checked_responses, delimited, responses
 from medlake.versioned import VersionedTable
 
 RRF_FILES = {"rxn_atoms": "RXNCONSO.RRF", "rxn_rels": "RXNREL.RRF", "rxn_attrs": "RXNSAT.RRF"}
@@ -58,6 +58,17 @@ def publish_hospital_profiles(spark: SparkSession, loaded_root: str, target: str
     return table.read()
 
 
+def publish_checked_responses(spark: SparkSession, saved_responses: DataFrame, usable: str, rejected: str) -> DataFrame:
+    """Split saved responses into a table for the loads and one of rejects with their bodies, and list the rejects."""
+    checked = checked_responses.checked_responses(saved_responses)
+    rejects = VersionedTable(spark, rejected)
+    rejects.replace(checked.where(F.col("reason").isNotNull()))
+    passed = VersionedTable(spark, usable)
+    passed.replace(checked.where(F.col("reason").isNull()).drop("reason"))
+    calls = passed.read().withColumn("reason", F.lit(None).cast("string")).unionByName(rejects.read())
+    return checked_responses.rejected_responses(calls)
+
+
 def publish_recalls(spark: SparkSession, saved_responses: DataFrame, target: str) -> DataFrame:
     """Replace the table of recalls by those in the saved pages; a recall without number stops the job."""
     table = VersionedTable(spark, target)

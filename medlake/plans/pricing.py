@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlake.operators import packaging, pricing
+from medlake.session import write_checkpoint
 from medlake.sources.tables import read_table
 
 
@@ -98,3 +99,17 @@ def price_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def price_trends_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly unit prices of each clinical product across its package codes."""
     return pricing.price_trends_by_product(pricing.price_history(_prices(spark, folder)), _ndcs_to_products(spark, folder))
+
+
+def generic_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest generic of each brand package priced now, and what switching saves."""
+    return pricing.generic_savings(enrich_prices(spark, folder))
+
+
+def shortage_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages that can stand in for those in shortage, with their current price."""
+    from medlake.sources.pages import shortage_ndcs
+
+    # the pages are parsed once for the three uses of their items
+    items = write_checkpoint(shortage_ndcs(read_table(spark, folder, "responses")).select("detail_url", "ndc_11", "ndc_type"))
+    return pricing.shortage_alternatives(items, _ndcs_to_products(spark, folder), current_prices(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from medlake.functions.ndc import ndc_to_11
 from medlake.sources.delimited import read_delimited
 
 
@@ -23,6 +24,7 @@ class Layout:
     quoted: bool = True
     date_format: str = "yyyy-MM-dd"
     trailing: bool = False  # each line ends with a separator
+    package_code: str = ""  # column that is also wanted as an 11-digit package code
 
     @property
     def schema(self) -> StructType:
@@ -33,6 +35,10 @@ def _text(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
 
 
+def _terminology(columns: str, *required: str) -> Layout:
+    return Layout(columns, required, sep="|", header=False, quoted=False, trailing=True)
+
+
 def _costs(channel: str) -> str:
     return (
         f"cost_type_{channel} int, cost_amt_{channel} decimal(14,2), cost_min_amt_{channel} string, cost_max_amt_{channel} decimal(14,2)"
@@ -90,6 +96,39 @@ LAYOUTS = {
         + ", tier_specialty_yn string, ded_applies_yn string",
         required=("contract_id", "plan_id", "segment_id"), sep="|",
     ),
+    # terminology release: semantic types, vocabularies, abbreviations, retired concepts, changes of concept, retired atoms
+    "rxnsty": _terminology(_text("rxcui tui stn sty atui cvf"), "rxcui"),
+    "rxnsab": _terminology(
+        _text("vcui rcui vsab rsab son sf sver vstart vend imeta rmeta slc scc") + ", srl int, tfr int, cfr int, "
+        + _text("cxty ttyl atnl lat cenc curver sabin ssn scit"),
+        "rsab",
+    ),
+    "rxndoc": _terminology(_text("dockey value type expl"), "dockey", "type"),
+    "rxncui": _terminology(_text("cui1 ver_start ver_end cardinality cui2")),
+    "rxncuichanges": _terminology(_text("rxaui code sab tty str old_rxcui new_rxcui"), "old_rxcui", "new_rxcui"),
+    "rxnatomarchive": _terminology(
+        _text(
+            "rxaui aui str archive_timestamp created_timestamp updated_timestamp code is_brand lat last_released saui vsab rxcui "
+            "sab tty merged_to_rxcui"
+        ),
+        "rxaui", "str", "archive_timestamp", "created_timestamp", "updated_timestamp",
+    ),
+    # prescription terms of pharmacy messages
+    "ncpdp": Layout(
+        _text(
+            "ncit_subset_code ncpdp_subset_preferred_term ncit_code ncpdp_preferred_term ncpdp_synonym ncit_preferred_term "
+            "nci_definition"
+        ),
+        sep="\t",
+    ),
+    # suppliers' product codes
+    "qumi": Layout(
+        _text(
+            "ndc rxcui qumi_code package_count supplier description dosage_form dosage_route strength measure anda "
+            "generic_description dea"
+        ),
+        package_code="ndc",
+    ),
 }
 
 
@@ -101,8 +140,9 @@ def read_source(spark: SparkSession, paths, layout: Layout) -> DataFrame:
     rows = read_delimited(
         spark, paths, schema, sep=layout.sep, encoding=layout.encoding, header=layout.header, quoted=layout.quoted, date_format=layout.date_format
     )
-    return rows.select(*[
+    rows = rows.select(*[
         F.when(F.col(name).isNull(), F.raise_error(F.lit(f"a row without {name}"))).otherwise(F.col(name)).alias(name)
         if name in layout.required else F.col(name)
         for name in layout.schema.names
     ])
+    return rows.withColumn("ndc11", ndc_to_11(layout.package_code)) if layout.package_code else rows
