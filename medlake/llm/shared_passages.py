@@ -34,8 +34,8 @@ MARKS = 1 << 28
 PIECES_AT_ONCE = 20_000
 #: Documents with one anchor from which on their equal pieces are merged before the shuffle to one task.
 FREQUENT = 10_000
-#: Texts that are hashed together, in bytes.
-BYTES_AT_ONCE = 1 << 19
+#: Texts that are hashed together, in bytes; their hashes fit the processor's cache.
+BYTES_AT_ONCE = 1 << 16
 #: Spans that every executor can hold; they take about 40 bytes each.
 BROADCAST_SPANS = 1_000_000
 #: Ends a piece; UTF-8 has no such byte.
@@ -103,7 +103,7 @@ def _shared_spans(docs: DataFrame) -> DataFrame:
 
 def _spans_of_frequent(pieces: DataFrame, group: Column) -> DataFrame:
     """The same for anchors of very many documents: equal pieces are merged before they meet in one task."""
-    pieces = pieces.withColumn("piece_hash", F.xxhash64("piece"))
+    pieces = write_checkpoint(pieces.withColumn("piece_hash", F.xxhash64("piece")))  # few, and read twice
     different = pieces.groupBy("anchor", "piece_hash", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     compared = different.groupBy(group).applyInPandas(
         lambda some: _compared(some)[["anchor", "piece_hash", "first", "spans"]],
@@ -137,12 +137,13 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different anchors of each text."""
     for batch in batches:
+        found = [np.zeros(0, dtype="int64")]
         for _, data, offsets in _some_texts(batch.column("text")):
             row, _, _, anchor = cut(data, offsets)
             order = np.lexsort((anchor, row))
             row, anchor = row[order], anchor[order]
-            new = np.r_[True, (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])][: len(row)]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[new])], names=["anchor"])
+            found.append(anchor[np.r_[True, (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])][: len(row)]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], names=["anchor"])
 
 
 def _marks(anchors: DataFrame) -> np.ndarray:
@@ -158,22 +159,28 @@ def _marks(anchors: DataFrame) -> np.ndarray:
 
 
 def _marked_pieces(marks: np.ndarray) -> Callable:
+    """Pieces whose anchors are marked, with their place."""
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, starts, anchors, found = [np.zeros(0, dtype="int64")], [np.zeros(0, dtype="int64")], [np.zeros(0, dtype="int64")], []
             for first, data, offsets in _some_texts(batch.column("text")):
                 row, start, stop, anchor = cut(data, offsets)
                 bit = anchor & (MARKS - 1)
                 of = np.flatnonzero(marks[bit >> 5] >> (bit & 31).astype("uint32") & 1)
                 whole = data.tobytes()
-                row = row[of]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").take(pa.array(row + first)), batch.column("text_hash").take(pa.array(row + first)),
-                        pa.array((start[of] - offsets[row]).astype("int32")), pa.array((anchor[of] >> 32).astype("int32")),
-                        pa.array([whole[a:b] for a, b in zip(start[of].tolist(), stop[of].tolist(), strict=True)], pa.binary()),
-                    ],
-                    names=["doc_id", "text_hash", "start", "anchor", "piece"],
-                )
+                rows.append(row[of] + first)
+                starts.append(start[of] - offsets[row[of]])
+                anchors.append(anchor[of] >> 32)
+                found.extend([whole[a:b] for a, b in zip(start[of].tolist(), stop[of].tolist(), strict=True)])
+            row = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(row), batch.column("text_hash").take(row), pa.array(np.concatenate(starts).astype("int32")),
+                    pa.array(np.concatenate(anchors).astype("int32")), pa.array(found, pa.binary()),
+                ],
+                names=["doc_id", "text_hash", "start", "anchor", "piece"],
+            )
 
     return pieces
 
@@ -222,9 +229,11 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     new = np.ones(n, dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text_end[1:] != text_end[:-1])
     start = np.flatnonzero(new)
-    start = start[inside[start]]
+    of_text = inside[start]
+    stop = np.append(start[1:], n)[of_text] + LENGTH - 1
+    start = start[of_text]
     row = np.searchsorted(offsets, start, "right") - 1
-    stop = np.minimum(np.append(np.flatnonzero(new), n)[np.searchsorted(np.flatnonzero(new), start) + 1] + LENGTH - 1, offsets[row + 1])
+    stop = np.minimum(stop, offsets[row + 1])
     return row, start, stop, hashes[start]
 
 
