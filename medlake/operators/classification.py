@@ -39,8 +39,12 @@ def ingredient_crosswalk(classes: DataFrame, bridge: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def products_to_diseases(hierarchy: DataFrame, ingredients: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Clinical products with the diseases their ingredients treat, by three routes."""
+def products_to_diseases(hierarchy: DataFrame, components: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Clinical products with the diseases their ingredients treat, by three routes.
+
+    ``hierarchy`` links products to single and precise ingredients, ``components`` to
+    the ingredient of each of their components; ids are enough.
+    """
     disease = crosswalk.select(
         F.col("ingredient_rxcui").alias("via_ingredient_rxcui"),
         F.col("ingredient_name").alias("via_ingredient_name"),
@@ -56,8 +60,8 @@ def products_to_diseases(hierarchy: DataFrame, ingredients: DataFrame, crosswalk
     )
     product_cols = ["clinical_product_rxcui", "clinical_product_name", "clinical_product_tty"]
     # Ingredient components (IN) and precise ingredients (PIN) come from one
-    # pass over the hierarchy; multiple ingredients (MIN) from the joined
-    # ingredient text of each product.
+    # pass over the hierarchy; a multiple ingredient (MIN) counts where it is the
+    # product's only one.
     from_hierarchy = hierarchy.select(
         *product_cols,
         F.explode(
@@ -67,10 +71,10 @@ def products_to_diseases(hierarchy: DataFrame, ingredients: DataFrame, crosswalk
             )
         ).alias("k"),
     ).select(*product_cols, "k.via_ingredient_rxcui", "k.tty")
-    from_text = ingredients.select(
-        *product_cols, F.col("ingredient_rxcui").alias("via_ingredient_rxcui"), F.lit("MIN").alias("tty")
-    )
-    keyed = from_hierarchy.unionByName(from_text).where(F.col("via_ingredient_rxcui").isNotNull()).distinct()
+    whole = components.groupBy(*product_cols, "active", "prescribable").agg(
+        F.count("ingredient_rxcui").alias("n"), F.max("ingredient_rxcui").alias("via_ingredient_rxcui")
+    ).where("n = 1").select(*product_cols, "via_ingredient_rxcui", F.lit("MIN").alias("tty"))
+    keyed = from_hierarchy.unionByName(whole).where(F.col("via_ingredient_rxcui").isNotNull()).distinct()
     routes = keyed.join(
         disease, (keyed.via_ingredient_rxcui == disease.via_ingredient_rxcui) & (keyed.tty == disease.via_ingredient_tty)
     ).select(*product_cols, disease["*"])

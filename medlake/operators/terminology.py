@@ -463,13 +463,36 @@ def product_ingredient_ids(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     )
 
 
+def products_to_ingredients(atoms: DataFrame, rels: DataFrame) -> DataFrame:
+    """Clinical products down to single ingredients, by id: the upper levels of the hierarchy."""
+    singles = ingredient_components(atoms, rels).select("ingredient_rxcui", "ingredient_component_rxcui")
+    return product_components(atoms, rels).join(singles, "ingredient_rxcui", "left")
+
+
+def products_to_precise_ingredients(atoms: DataFrame, rels: DataFrame) -> DataFrame:
+    """Clinical products down to ingredient strengths and precise ingredients, by id: all levels of the hierarchy."""
+    return (
+        products_to_ingredients(atoms, rels)
+        .join(ingredient_strength_links(atoms, rels), ["clinical_product_component_rxcui", "ingredient_component_rxcui"], "left")
+        .join(precise_ingredient_links(atoms, rels), "ingredient_strength_rxcui", "left")
+    )
+
+
+def with_ingredient_names(levels: DataFrame, atoms: DataFrame) -> DataFrame:
+    """Add the names of dose forms, ingredients and single ingredients to levels of the hierarchy."""
+    return (
+        levels.join(_named(atoms, ("DF",), "dose_form").drop("dose_form_tty"), "dose_form_rxcui", "left")
+        .join(_named(atoms, ("IN", "MIN"), "ingredient").drop("ingredient_tty"), "ingredient_rxcui", "left")
+        .join(
+            _named(atoms, ("IN", "MIN"), "ingredient_component").drop("ingredient_component_tty"),
+            "ingredient_component_rxcui",
+            "left",
+        )
+    )
+
+
 def product_hierarchy(atoms: DataFrame, rels: DataFrame, attrs: DataFrame) -> DataFrame:
     """Clinical products down to components, forms, ingredients, strengths and precise ingredients."""
-    top = product_components(atoms, rels)
-    ingredient_parts = ingredient_components(atoms, rels).select(
-        F.col("ingredient_rxcui"), "ingredient_component_rxcui"
-    )
-    strength_links = ingredient_strength_links(atoms, rels)
     strengths = ingredient_strengths(atoms, attrs).select(
         F.col("rxcui").alias("ingredient_strength_rxcui"),
         F.col("name").alias("ingredient_strength_name"),
@@ -479,25 +502,9 @@ def product_hierarchy(atoms: DataFrame, rels: DataFrame, attrs: DataFrame) -> Da
         F.col("denominator_unit").alias("strength_denominator_unit"),
         F.col("text").alias("strength_text"),
     )
-    precise = precise_ingredient_links(atoms, rels)
-    out = (
-        top.join(ingredient_parts, "ingredient_rxcui", "left")
-        .join(strength_links, ["clinical_product_component_rxcui", "ingredient_component_rxcui"], "left")
-        .join(strengths, "ingredient_strength_rxcui", "left")
-        .join(precise, "ingredient_strength_rxcui", "left")
-        .join(_named(atoms, ("DF",), "dose_form").drop("dose_form_tty"), "dose_form_rxcui", "left")
-        .join(_named(atoms, ("IN", "MIN"), "ingredient").drop("ingredient_tty"), "ingredient_rxcui", "left")
-        .join(
-            _named(atoms, ("IN", "MIN"), "ingredient_component").drop("ingredient_component_tty"),
-            "ingredient_component_rxcui",
-            "left",
-        )
-        .join(
-            _named(atoms, ("PIN",), "precise_ingredient").drop("precise_ingredient_tty"),
-            "precise_ingredient_rxcui",
-            "left",
-        )
-    )
+    out = with_ingredient_names(products_to_precise_ingredients(atoms, rels), atoms).join(
+        strengths, "ingredient_strength_rxcui", "left"
+    ).join(_named(atoms, ("PIN",), "precise_ingredient").drop("precise_ingredient_tty"), "precise_ingredient_rxcui", "left")
     return out.select(
         "clinical_product_rxcui",
         "clinical_product_name",

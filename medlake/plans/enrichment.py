@@ -53,11 +53,10 @@ def products_to_diseases(spark: SparkSession, folder: str) -> DataFrame:
     responses = _responses(spark, folder)
     atoms = read_table(spark, folder, "rxn_atoms")
     rels = read_table(spark, folder, "rxn_rels")
-    attrs = read_table(spark, folder, "rxn_attrs")
     bridge = r.bridge_crosswalk(r.crosswalk_flatten(responses), responses)
     crosswalk = c.ingredient_crosswalk(r.class_responses_flatten(responses), bridge)
     return c.products_to_diseases(
-        t.product_hierarchy(atoms, rels, attrs), t.product_ingredients(atoms, rels), crosswalk
+        t.products_to_precise_ingredients(atoms, rels), t.product_components(atoms, rels), crosswalk
     )
 
 

@@ -34,7 +34,7 @@ def ingredient_ddd(spark: SparkSession, folder: str) -> DataFrame:
 def product_ddd(spark: SparkSession, folder: str) -> DataFrame:
     """Daily doses of clinical products for allowed route and dose-form pairs."""
     atoms = read_table(spark, folder, "rxn_atoms")
-    hierarchy = t.product_hierarchy(atoms, read_table(spark, folder, "rxn_rels"), read_table(spark, folder, "rxn_attrs"))
+    hierarchy = t.with_ingredient_names(t.products_to_ingredients(atoms, read_table(spark, folder, "rxn_rels")), atoms)
     doses = c.ingredient_ddd(pages.ddd_from_pages(_responses(spark, folder)), atoms)
     route_forms = spark.createDataFrame(c.ROUTE_DOSE_FORMS, "route string, form string")
     return c.product_ddd(hierarchy, doses, route_forms)
