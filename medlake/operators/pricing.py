@@ -87,7 +87,8 @@ def price_intervals(prices: DataFrame) -> DataFrame:
 
     A partial aggregation: each task first reduces its own lines, so the
     repeated weekly lines of a hot code never travel through the shuffle.
-    ``latest`` keeps the newest line's description, used to name the code.
+    ``latest`` keeps the newest line's description, used to name the code; of equally
+    new ones the lowest.
     """
     valid = prices.where(
         F.col("ndc").isNotNull()
@@ -100,7 +101,7 @@ def price_intervals(prices: DataFrame) -> DataFrame:
     described = valid.groupBy(*interval, "ndc_description").agg(F.max("as_of_date").alias("as_of_date"))
     return described.groupBy(*interval).agg(
         F.max("as_of_date").alias("last_seen"),
-        F.max(F.struct("as_of_date", "ndc_description")).alias("latest"),
+        F.min(F.struct((-F.unix_date("as_of_date")).alias("age"), "ndc_description")).alias("latest"),
     )
 
 
@@ -118,21 +119,23 @@ def price_history(prices: DataFrame) -> DataFrame:
 
 
 def merge_intervals(intervals: DataFrame) -> DataFrame:
-    """Combine partial interval aggregates (the merge is idempotent: max of maxima)."""
+    """Combine partial interval aggregates (the merge is idempotent: extremes of extremes)."""
     return intervals.groupBy("ndc", "nadac_per_unit", "pricing_unit", "effective_date").agg(
-        F.max("last_seen").alias("last_seen"), F.max("latest").alias("latest")
+        F.max("last_seen").alias("last_seen"), F.min("latest").alias("latest")
     )
 
 
 def history_from_intervals(intervals: DataFrame) -> DataFrame:
     """Price history from interval aggregates (see ``price_history``)."""
     per_code = Window.partitionBy("ndc")
-    newest = F.max(
+    # latest release, then later effective date, higher price and lowest description
+    newest = F.min(
         F.struct(
-            F.col("last_seen"),
-            F.col("effective_date"),
-            F.col("nadac_per_unit"),
+            -F.unix_date("last_seen"),
+            -F.unix_date("effective_date"),
+            -F.col("nadac_per_unit"),
             F.col("latest.ndc_description").alias("description"),
+            "effective_date",
         )
     ).over(per_code)
     kept = (
@@ -147,7 +150,7 @@ def history_from_intervals(intervals: DataFrame) -> DataFrame:
             "last_seen",
         )
     )
-    by_start = per_code.orderBy("start_date", "nadac_per_unit", "pricing_unit")
+    by_start = per_code.orderBy("start_date", "last_seen", "nadac_per_unit", "pricing_unit")
     by_seen_up = per_code.orderBy(
         F.col("last_seen").asc(), F.col("start_date").asc(), F.col("nadac_per_unit").asc(), F.col("pricing_unit").asc()
     )

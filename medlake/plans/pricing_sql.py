@@ -27,7 +27,7 @@ base AS (
 ), newest AS (
   SELECT ndc, ndc_description AS nadac_description, effective_date AS cutoff FROM (
     SELECT *, row_number() OVER (PARTITION BY ndc ORDER BY as_of_date DESC, effective_date DESC,
-                                  nadac_per_unit DESC, ndc_description DESC) AS rn FROM base)
+                                  nadac_per_unit DESC, ndc_description) AS rn FROM base)
   WHERE rn = 1
 ), iv AS (
   SELECT b.ndc, n.nadac_description, b.nadac_per_unit, b.pricing_unit, b.effective_date AS start_date,
@@ -37,8 +37,8 @@ base AS (
   GROUP BY b.ndc, n.nadac_description, b.nadac_per_unit, b.pricing_unit, b.effective_date
 ), ordered AS (
   SELECT *,
-    lag(nadac_per_unit) OVER (PARTITION BY ndc ORDER BY start_date, nadac_per_unit, pricing_unit NULLS FIRST) AS prev,
-    lead(start_date) OVER (PARTITION BY ndc ORDER BY start_date, nadac_per_unit, pricing_unit NULLS FIRST) AS next_start,
+    lag(nadac_per_unit) OVER (PARTITION BY ndc ORDER BY start_date, last_seen, nadac_per_unit, pricing_unit NULLS FIRST) AS prev,
+    lead(start_date) OVER (PARTITION BY ndc ORDER BY start_date, last_seen, nadac_per_unit, pricing_unit NULLS FIRST) AS next_start,
     row_number() OVER (PARTITION BY ndc ORDER BY last_seen, start_date, nadac_per_unit, pricing_unit NULLS FIRST) AS up,
     row_number() OVER (PARTITION BY ndc ORDER BY last_seen DESC, start_date DESC, nadac_per_unit DESC,
                        pricing_unit DESC NULLS LAST) AS down

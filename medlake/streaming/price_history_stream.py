@@ -47,7 +47,7 @@ INTERVAL_SCHEMA = T.StructType(
         T.StructField("last_seen", T.DateType()),
         T.StructField(
             "latest",
-            T.StructType([T.StructField("as_of_date", T.DateType()), T.StructField("ndc_description", T.StringType())]),
+            T.StructType([T.StructField("age", T.IntegerType()), T.StructField("ndc_description", T.StringType())]),
         ),
     ]
 )

@@ -87,3 +87,14 @@ def test_prices_with_products_and_recency(spark):
         (day("2025-10-31"), False, True), (day("2026-01-06"), True, True),  # a release counts until the day before the next
     ]
     assert rows(pricing.current_prices(enriched), "ndc", "nadac_per_unit", "product_rxcui") == [("1", Decimal(3), "41"), ("2", Decimal(5), None)]
+
+
+def test_price_corrected_within_its_first_week(spark):
+    lines = [("b", "9.00000", "2025-01-08"), ("a", "9.00000", "2025-01-08"), ("c", "4.00000", "2025-01-15"), ("d", "4.00000", "2025-01-15")]
+    prices = spark.createDataFrame(
+        [(d, "1", Decimal(p), day("2025-01-01"), "EA", day(r)) for d, p, r in lines],
+        "ndc_description string, ndc string, nadac_per_unit decimal(12,5), effective_date date, pricing_unit string, as_of_date date",
+    )
+    found = rows(pricing.price_history(prices), "nadac_description", "nadac_per_unit", "end_date", "is_last_price", "change_type")
+    # the price seen first comes first and ends before it starts; of equally new descriptions the lowest names the code
+    assert found == [("c", Decimal(4), day("2025-01-21"), True, -1), ("c", Decimal(9), day("2024-12-31"), False, None)]
