@@ -271,3 +271,35 @@ def recalled_price_changes(recall_text_ndcs: DataFrame, recall_json_ndcs: DataFr
         )
         .select("recall_number", "ndc11", "recall_initiation_date", "price_before", "price_after")
     )
+
+
+def supply_risk(
+    packages: DataFrame, ndcs_to_products: DataFrame, shortage_items: DataFrame, recalls: DataFrame
+) -> DataFrame:
+    """For each clinical product, its packages and labelers, and how many are outside shortages and ongoing recalls.
+
+    ``packages`` are the listed packages with ``ndc11`` and ``labelername``.  Labelers
+    are the same if their names differ only in case and outer blanks.
+    """
+    ongoing = recalls.where("status = 'Ongoing'")
+    written = recall_ndcs_from_text(ongoing).select("ndc11").union(recall_ndcs_from_json(ongoing).select("ndc11"))
+    recalled = written.where("ndc11 IS NOT NULL").distinct().withColumn("recalled", F.lit(True))
+    short = shortage_items.where("ndc_type = 'affected' AND ndc_11 IS NOT NULL").select(F.col("ndc_11").alias("ndc11")).distinct()
+    products = ndcs_to_products.where("clinical_product_rxcui IS NOT NULL").select(
+        ndc_to_11("ndc").alias("ndc11"), "clinical_product_rxcui"
+    ).distinct()
+    labeler = F.nullif(F.upper(F.trim("labelername")), F.lit(""))
+    codes = (
+        packages.where("ndc11 IS NOT NULL").select("ndc11", labeler.alias("labeler")).distinct()
+        .join(short.withColumn("short", F.lit(True)), "ndc11", "left").join(recalled, "ndc11", "left").join(products, "ndc11")
+    )
+    free = F.col("short").isNull() & F.col("recalled").isNull()
+    count = lambda condition, column: F.count_distinct(F.when(condition, F.col(column)))
+    return codes.groupBy("clinical_product_rxcui").agg(
+        F.count_distinct("ndc11").alias("package_count"),
+        F.count_distinct("labeler").alias("labeler_count"),
+        count(F.col("short"), "ndc11").alias("short_count"),
+        count(F.col("recalled"), "ndc11").alias("recalled_count"),
+        count(free, "ndc11").alias("free_package_count"),
+        count(free, "labeler").alias("free_labeler_count"),
+    )

@@ -463,6 +463,14 @@ def product_ingredient_ids(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     )
 
 
+def ndc_ingredients(atoms: DataFrame, rels: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Distinct ``ndc`` and ``ingredient_rxcui``: the single ingredients of each package code's clinical products."""
+    packages = concept_ndcs(atoms, rels, attrs).select("ndc", "clinical_product_rxcui").distinct()
+    return packages.join(product_ingredient_ids(atoms, rels), "clinical_product_rxcui").select(
+        "ndc", F.col("ingredient_component_rxcui").alias("ingredient_rxcui")
+    ).distinct()
+
+
 def products_to_ingredients(atoms: DataFrame, rels: DataFrame) -> DataFrame:
     """Clinical products down to single ingredients, by id: the upper levels of the hierarchy."""
     singles = ingredient_components(atoms, rels).select("ingredient_rxcui", "ingredient_component_rxcui")

@@ -129,9 +129,6 @@ def drug_interactions(spark: SparkSession, folder: str) -> DataFrame:
     parsed = _with_updates(spark, folder).select("set_id", "document_id", "version_number", "effective_date", "interaction_text", "ndcs")
     labels = write_checkpoint(label_versions.newest_labels(parsed))  # read for its packages and twice for its texts
     labels = labels.withColumn("ndcs", F.transform("ndcs", ndc_to_11))
-    packages = terminology.concept_ndcs(atoms, rels, attrs).select("ndc", "clinical_product_rxcui").distinct()
-    ingredients = packages.join(terminology.product_ingredient_ids(atoms, rels), "clinical_product_rxcui").select(
-        "ndc", F.col("ingredient_component_rxcui").alias("ingredient_rxcui")
-    ).distinct()
+    ingredients = terminology.ndc_ingredients(atoms, rels, attrs)
     names = terminology.concepts(atoms, "IN").select(F.col("rxcui").alias("concept_id"), "name")
     return interactions.drug_interactions(labels, ingredients, names)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.operators import packaging, pricing
+from medlake.operators import name_matching, packaging, pricing
+from medlake.operators import price_index as levels
 from medlake.session import write_checkpoint
 from medlake.sources.tables import read_table
 
@@ -113,3 +114,27 @@ def shortage_alternatives(spark: SparkSession, folder: str) -> DataFrame:
     # the pages are parsed once for the three uses of their items
     items = write_checkpoint(shortage_ndcs(read_table(spark, folder, "responses")).select("detail_url", "ndc_11", "ndc_type"))
     return pricing.shortage_alternatives(items, _ndcs_to_products(spark, folder), current_prices(spark, folder))
+
+
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index of brand, generic and unknown drugs."""
+    return levels.price_index(enrich_prices(spark, folder))
+
+
+def daily_dose_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What one defined daily dose of each single-ingredient drug costs now."""
+    from medlake.plans import pages, terminology
+
+    return levels.daily_dose_costs(
+        enrich_prices(spark, folder), terminology.product_hierarchy(spark, folder), pages.ingredient_ddd(spark, folder)
+    )
+
+
+def match_unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each priced code that the terminology does not know, the product with the most similar name."""
+    from medlake.operators import terminology
+
+    atoms = read_table(spark, folder, "rxn_atoms")
+    products = terminology.all_products(atoms, read_table(spark, folder, "rxn_rels")).select("rxcui")
+    names = atoms.where("sab = 'RXNORM'").join(products, "rxcui", "left_semi").select(F.col("rxcui").alias("product_rxcui"), F.col("str").alias("name"))
+    return name_matching.match_unmapped_codes(current_prices(spark, folder), names)

@@ -1,6 +1,7 @@
 """Independent SQL statements (DuckDB dialect) of the pricing jobs."""
 
 from medlake.plans.directory_sql import _COMPONENTS_CTE
+from medlake.plans.terminology_sql import ALL_PRODUCTS_SQL
 
 PRICE_SNAPSHOTS_SQL = """
 SELECT DISTINCT ndc_description, ndc, CAST(nadac_per_unit AS DECIMAL(12,5)) AS nadac_per_unit, effective_date,
@@ -203,3 +204,53 @@ FROM months m JOIN one_product p ON p.ndc = m.ndc
 WHERE p.clinical_product_rxcui IS NOT NULL
 GROUP BY p.clinical_product_rxcui, p.clinical_product_name, m.pricing_unit, m.month
 """
+
+# Prices on the first day of every month, each joined with the month before.
+PRICE_INDEX_SQL = f"""WITH enriched AS ({ENRICH_PRICES_SQL}),
+months AS (SELECT CAST(m AS date) AS month FROM generate_series(DATE '1990-01-01', DATE '2060-01-01', INTERVAL 1 MONTH) t(m)),
+priced AS (
+  SELECT DISTINCT brand_vs_generic, ndc, month, nadac_per_unit AS price, pricing_unit
+  FROM enriched JOIN months ON month BETWEEN start_date AND end_date WHERE nadac_per_unit > 0
+),
+monthly AS (
+  SELECT n.brand_vs_generic, n.month, count(*) AS code_count, avg(ln(CAST(n.price AS double) / CAST(o.price AS double))) AS growth
+  FROM priced n JOIN priced o ON n.brand_vs_generic = o.brand_vs_generic AND n.ndc = o.ndc
+    AND o.month = n.month - INTERVAL 1 MONTH AND n.pricing_unit IS NOT DISTINCT FROM o.pricing_unit
+  GROUP BY ALL
+)
+SELECT brand_vs_generic, month, code_count, exp(growth) AS price_ratio,
+  100 * exp(sum(growth) OVER (PARTITION BY brand_vs_generic ORDER BY month)) AS price_index
+FROM monthly"""
+
+# Every description against every name with the same words with digits.
+MATCH_UNMAPPED_CODES_SQL = f"""WITH current AS ({CURRENT_PRICES_SQL}),
+products AS ({ALL_PRODUCTS_SQL}),
+names AS (SELECT DISTINCT rxcui AS product_rxcui, str AS name FROM rxn_atoms WHERE sab = 'RXNORM' AND rxcui IN (SELECT rxcui FROM products)),
+texts AS (SELECT DISTINCT name AS text, true AS is_name FROM names
+  UNION ALL SELECT DISTINCT nadac_description, false FROM current WHERE product_rxcui IS NULL AND nadac_description IS NOT NULL),
+split AS (SELECT text, is_name, list_sort(list_distinct(regexp_extract_all(upper(text), '[A-Z0-9.]+'))) AS words FROM texts),
+word_counts AS (SELECT word, count(*) AS n FROM (SELECT unnest(words) AS word FROM split WHERE is_name) GROUP BY word),
+each AS (SELECT text, is_name, unnest(words) AS word FROM split),
+weighted AS (
+  SELECT text, is_name, e.word, 1 + ln(((SELECT count(DISTINCT name) FROM names) + 1) / (coalesce(n, 0) + 1)) AS weight
+  FROM each e LEFT JOIN word_counts USING (word)
+),
+totals AS (
+  SELECT text, is_name, sum(weight) AS total, coalesce(string_agg(word, ' ' ORDER BY word) FILTER (regexp_matches(word, '[0-9]')), '') AS digits
+  FROM weighted GROUP BY ALL
+),
+shared AS (
+  SELECT d.text AS description, n.text AS name, sum(d.weight) AS weight
+  FROM weighted d JOIN weighted n ON d.word = n.word AND n.is_name AND NOT d.is_name GROUP BY ALL
+),
+scored AS (
+  SELECT description, name, weight / (d.total + n.total - weight) AS similarity
+  FROM shared JOIN totals d ON d.text = description AND NOT d.is_name JOIN totals n ON n.text = name AND n.is_name AND n.digits = d.digits
+),
+best AS (SELECT description, max(similarity) AS best FROM scored GROUP BY description),
+matches AS (
+  SELECT description, product_rxcui, max(similarity) AS similarity
+  FROM scored JOIN best USING (description) JOIN names USING (name) WHERE similarity >= best - 1e-9 GROUP BY ALL
+)
+SELECT c.ndc, c.nadac_description, m.product_rxcui, m.similarity
+FROM current c LEFT JOIN matches m ON c.nadac_description = m.description WHERE c.product_rxcui IS NULL"""

@@ -74,3 +74,15 @@ def listed_packages(spark: SparkSession, folder: str) -> DataFrame:
     return packages.select("productid", ndc_to_11("ndcpackagecode").alias("ndc11")).join(
         products.select("productid", "labelername", "applicationnumber"), "productid"
     )
+
+
+def supply_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages and labelers of each clinical product, and how many are outside shortages and ongoing recalls."""
+    from medlake.plans import directory, terminology
+    from medlake.sources.pages import shortage_ndcs
+
+    responses = read_table(spark, folder, "responses")
+    return safety.supply_risk(
+        directory.refresh_fda_directory(spark, folder).where("directory = 'listed'"),
+        terminology.ndcs_to_products(spark, folder), shortage_ndcs(responses), r.recall_reports(responses),
+    )

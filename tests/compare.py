@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "fda_products", "fda_packages", "nadac_prices", "rxn_atoms", "rxn_rels", "rxn_attrs",
-    "spl_labels", "responses", "unii_substances", "hcris_reports", "hcris_alpha", "hcris_nmrc",
+    "spl_labels", "responses", "unii_substances", "hcris_reports", "hcris_alpha", "hcris_nmrc", "lineitem",
 ]
 
 

@@ -16,7 +16,7 @@ PARSING_JOBS = {
     "extract_labels", "label_headers", "label_ndcs", "label_interactions", "label_organizations",
     "label_organization_text", "label_organization_metrics", "label_panel_images", "label_panel_ndcs",
     "ndcs_to_label_images", "images_by_position", "label_changes", "atc_children_from_pages", "ddd_from_pages", "ingredient_ddd", "product_ddd",
-    "current_shortages", "shortage_ndcs", "shortage_products_pricing", "shortage_alternatives",
+    "current_shortages", "shortage_ndcs", "shortage_products_pricing", "shortage_alternatives", "daily_dose_costs", "supply_risk",
 }
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
