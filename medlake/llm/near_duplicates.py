@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlake.llm.components import alike_in_size, connected_components, pairs_still_apart
+from medlake.llm.components import alike_in_size, connected_components
 from medlake.llm.sized import counted
 from medlake.llm.words import ascii_lower, run_hashes, words
 from medlake.session import write_checkpoint
@@ -42,10 +42,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     * Other columns of ``docs`` are ignored, whatever their names.
 
     Documents with equal sets are first reduced to one representative.  In every
-    band the members meet the smallest one only; what is still apart after that
-    is compared with the rest of its band, unless too many of its shingles occur
-    nowhere else.  So no link is lost, and a group of near copies does not cost
-    the square of its size.
+    band the members meet the smallest one only, its pivot.  Members still apart
+    after that meet only where they differ from the pivot in the same shingles,
+    which similar ones must.  So no link is lost, and near copies that were edited
+    in different places are not compared with each other.
     """
     docs = docs.select("doc_id", "text")
     signed = write_checkpoint(_signatures(docs, shingle_words))
@@ -57,7 +57,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
     same_set = write_checkpoint(same_set.where("doc_id <> representative").select(F.col("doc_id").alias("a"), F.col("representative").alias("b")))
     unique = linkable.join(groups.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi")
 
-    members = unique.select(F.col("doc_id").alias("member"), F.col("n_shingles").alias("n_member"), F.explode("bands").alias("band"))
+    members = unique.select(F.col("doc_id").alias("member"), F.explode("bands").alias("band"))
     smallest = members.groupBy("band").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     shared = write_checkpoint(members.join(smallest, "band").distinct())
     involved = counted(shared.select(F.col("member").alias("doc_id")))
@@ -67,12 +67,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, percent: int = 80)
 
     first_pairs = shared.where("member <> pivot").select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct()
     links = write_checkpoint(_confirmed(first_pairs, packed, sets, percent))
-    found = connected_components(links).withColumnRenamed("node", "member")
-    labelled = shared.where("n > 2").join(found, "member", "left").select(
-        "band", "member", "n_member", F.coalesce("component", "member").alias("component")
-    )
-    labelled = write_checkpoint(_with_most_shared(write_checkpoint(labelled), sets))
-    more = _confirmed(pairs_still_apart(labelled, percent), packed, sets, percent)
+    apart = _pairs_still_apart(shared.where("n > 2").select("pivot", "member").distinct(), connected_components(links), sets, percent)
+    more = _confirmed(apart, packed, sets, percent)
 
     components = connected_components(links.union(more).union(same_set))
     return (
@@ -143,20 +139,50 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = last
 
 
-def _with_most_shared(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``most_shared``: the member's shingles less those that no other member of a band still apart has."""
-    apart = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    members = labelled.join(apart, "band", "left_semi").select(F.col("member").alias("doc_id")).distinct()
-    own = (
-        sets.join(members, "doc_id", "left_semi").select("doc_id", F.explode("s").alias("shingle"))
-        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-        .groupBy("doc_id").agg(F.count("*").alias("n_own"))
+def _pairs_still_apart(met: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that met the same pivot, lie in different components so far and may still be similar.
+
+    Two sets are similar if they differ in at most (100 - percent) / (100 + percent)
+    of their summed sizes.  At least one of a pair is not similar to the pivot, so
+    it differs from it in more than that.  The pair can then be similar only if
+    many of the shingles in which each differs from the pivot are the same.  Those
+    are sorted, rare ones first, and the first one in common must come early
+    enough in both lists to leave room for as many as are needed.
+    """
+    of = lambda node: components.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+    placed = met.where("member <> pivot").join(of("member"), "member", "left").join(of("pivot"), "pivot", "left").select(
+        "pivot", "member", F.coalesce("member_component", "member").alias("component"),
+        (F.coalesce("member_component", "member") != F.coalesce("pivot_component", "pivot")).alias("apart"),
+    )
+    placed = write_checkpoint(placed)
+    mixed = placed.groupBy("pivot").agg(F.bool_or("apart").alias("any"), F.count("*").alias("n")).where("any AND n > 1").select("pivot")
+    # rows that repeat a doc_id may have different sets: each set of a member counts, and any one of the pivot's serves
+    own = sets.select(F.col("doc_id").alias("member"), "s", F.xxhash64("s").alias("version")).dropDuplicates(["member", "version"])
+    pivots = sets.join(mixed.withColumnRenamed("pivot", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    differing = F.array_union(F.array_except("s", "s_pivot"), F.array_except("s_pivot", "s"))
+    lists = (
+        placed.join(pivots.select(F.col("doc_id").alias("pivot"), F.col("s").alias("s_pivot")), "pivot").join(own, "member")
+        .select("pivot", "member", "version", "component", "apart", F.size("s").alias("n"), F.size("s_pivot").alias("n_pivot"), differing.alias("d"))
+    )
+    each = write_checkpoint(lists.select("*", F.size("d").alias("n_d"), F.explode("d").alias("shingle")).drop("d"))
+    found = each.groupBy("pivot", "shingle").agg(F.count("*").alias("times"), F.bool_or("apart").alias("any"))
+    rare_first = Window.partitionBy("pivot", "member", "version").orderBy("times", "shingle")
+    ranked = each.join(found, ["pivot", "shingle"]).withColumn("left", F.col("n_d") - F.row_number().over(rare_first) + 1)
+
+    whole, part = 100 + percent, 100 - percent
+    # the fewest shingles in common that any partner may need: one apart from the pivot, or one in its component
+    least = F.when(F.col("apart"), F.col("n_d") * whole - (F.col("n") + F.col("n_pivot")) * part).otherwise(
+        F.col("n_d") * whole - (F.col("n") - F.col("n_pivot")) * part
     )
-    # where rows repeat a doc_id, their shingles cannot be told apart, and none is counted as its own
-    own = own.join(sets.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi").withColumnRenamed("doc_id", "member")
-    return labelled.join(own, "member", "left").select(
-        *labelled.columns, (F.col("n_member") - F.coalesce("n_own", F.lit(0))).alias("most_shared")
+    early = write_checkpoint(ranked.where((F.col("left") * 2 * whole >= least) & (F.col("times") > 1) & F.col("any")).select(
+        "pivot", "shingle", "member", "component", "apart", "n", "n_d", "left"
+    ))
+    needed = (F.col("a.n_d") + F.col("b.n_d")) * whole - (F.col("a.n") + F.col("b.n")) * part
+    pairs = early.where("apart").alias("a").join(early.alias("b"), ["pivot", "shingle"]).where(
+        (F.col("a.component") != F.col("b.component")) & (~F.col("b.apart") | (F.col("a.member") > F.col("b.member")))
+        & (F.least("a.left", "b.left") * 2 * whole >= needed) & alike_in_size("a.n", "b.n", percent)
     )
+    return write_checkpoint(pairs.select(F.greatest("a.member", "b.member").alias("a"), F.least("a.member", "b.member").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, packed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
