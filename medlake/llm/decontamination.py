@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlake.llm.sized import counted
-from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, run_hashes, words
+from medlake.llm.words import NON_ALPHANUMERICS, ascii_lower, let, run_hashes, words
 from medlake.session import write_checkpoint
 
 #: Benchmark windows sent to every executor at once (about 100 bytes each); the
 #: documents are read again for every further block of so many.
 BLOCK_WINDOWS = 250_000
+#: Words of a text that are searched together; a longer text is cut into pieces, which overlap by a window.
+PIECE_WORDS = 500
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -34,7 +36,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     * Items without id hit like others but are not listed.  Other columns are ignored.
     """
     windows = write_checkpoint(_benchmark_windows(benchmark, window_words))
-    lengths = sorted(row.length for row in windows.select("length").distinct().collect())  # window_words of them at most
+    lengths = [row.length for row in windows.select("length").distinct().collect()]  # window_words of them at most
     counted = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hits = _hits(counted, windows, lengths)
     per_document = hits.groupBy("doc_id", "text_hash").agg(
@@ -82,20 +84,30 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _hits(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """Occurrences of benchmark windows: ``doc_id``, ``text_hash``, ``start``, ``length``, ``item_id``."""
-    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    split = docs.select("doc_id", "text_hash", _words(F.col("text")).alias("w"))
+    passages = write_checkpoint(windows.select("hash", "length", "window").distinct())
+    blocks = max(1, -(-passages.count() // BLOCK_WINDOWS))
+    longest = max(lengths, default=1)
+
+    def pieces(w: Column) -> Column:
+        offsets = F.sequence(F.lit(0), F.greatest(F.size(w) - 1, F.lit(0)), F.lit(PIECE_WORDS))
+        return F.transform(offsets, lambda at: F.struct(at.alias("at"), F.slice(w, at + 1, PIECE_WORDS + longest - 1).alias("w")))
+
+    split = docs.select("doc_id", "text_hash", F.explode(let(_words(F.col("text")), pieces)).alias("piece")).select("doc_id", "text_hash", "piece.*")
+    def runs_of(length: int) -> Column:
+        return F.transform(run_hashes(F.col("w"), length), lambda h, i: F.struct(i.alias("i"), F.lit(length).alias("n"), h.alias("hash")))
+
+    runs = split.select("*", F.explode(F.concat(*map(runs_of, lengths or [1]))).alias("run")).select("doc_id", "text_hash", "at", "w", "run.*")
+    # a hash only proposes, the words decide; written as no plain equality, which would be
+    # computed for every run of words instead of those whose hash is known
+    written = F.array_join(F.slice("w", F.col("i") + 1, F.col("n")), " ")
+    same_words = F.startswith("window", written) & F.startswith(written, F.col("window"))
     found = []
-    for length in lengths or [1]:
-        runs = split.select("doc_id", "text_hash", "w", F.posexplode(run_hashes(F.col("w"), length)).alias("start", "hash"))
-        # a hash only proposes, the words decide; written as no plain equality, which would be
-        # computed for every run of words instead of those whose hash is known
-        written = F.concat_ws(" ", *[F.get("w", F.col("start") + k) for k in range(length)])
-        same_words = F.startswith("window", written) & F.startswith(written, F.col("window"))
-        for block in range(blocks):
-            known = windows.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block))
-            hit = runs.join(F.broadcast(known.withColumnRenamed("hash", "known")), (F.col("hash") == F.col("known")) & same_words)
-            found.append(hit.select("doc_id", "text_hash", "start", "length", "item_id"))
-    return reduce(DataFrame.union, found)
+    for block in range(blocks):
+        known = passages.where(F.pmod("hash", F.lit(blocks)) == block).withColumnRenamed("hash", "known")
+        hit = runs.join(F.broadcast(known), (F.col("hash") == F.col("known")) & (F.col("n") == F.col("length")) & same_words)
+        found.append(hit.select("doc_id", "text_hash", (F.col("at") + F.col("i")).alias("start"), "length", "window"))
+    # one passage may stand in any number of items, so these are not sent along
+    return reduce(DataFrame.union, found).join(windows.select("length", "window", "item_id"), ["length", "window"])
 
 
 def _covered(spans: Column) -> Column:
