@@ -34,12 +34,12 @@ def most_similar_names(descriptions: DataFrame, names: DataFrame) -> DataFrame:
     names = names.where("name IS NOT NULL").select("product_rxcui", "name").distinct()
     described = descriptions.where("description IS NOT NULL").select("description").distinct()
     distinct_names = names.select("name").distinct().withColumn("words", _words(F.col("name")))
-    n_names = distinct_names.agg(F.count("*").alias("n_names"))
+    n_names = distinct_names.agg(F.count("*")).scalar()
     found = distinct_names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
     def weighted(texts: DataFrame, text: str) -> DataFrame:
         """The texts with their weighted words and the words that have digits."""
-        each = texts.select(text, F.explode(_words(F.col(text))).alias("word")).join(found, "word", "left").join(F.broadcast(n_names))
+        each = texts.select(text, F.explode(_words(F.col(text))).alias("word")).join(found, "word", "left").withColumn("n_names", n_names)
         weight = 1 + F.log((F.col("n_names") + 1) / (F.coalesce("n", F.lit(0)) + 1))
         return each.groupBy(text).agg(F.array_sort(F.collect_list(F.struct("word", weight.alias("weight")))).alias(f"{text}_words")).withColumn(
             "digits", F.array_join(F.filter(F.transform(f"{text}_words", lambda w: w["word"]), lambda w: w.rlike("[0-9]")), " ")
