@@ -3,9 +3,11 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 
 import pytest
 
+from medlake.operators import name_matching
 from medlake.operators.claims import interaction_alerts, price_claims
 from medlake.operators.name_matching import match_unmapped_codes
 from medlake.operators.price_index import daily_dose_costs, price_index
@@ -121,3 +123,27 @@ def test_supply_outside_shortages_and_ongoing_recalls(spark):
         spark.createDataFrame(recalls, "recall_number string, status string, product_description string, openfda map<string,array<string>>"),
     )
     assert rows_of(found) == [("p1", 5, 2, 1, 2, 2, 1), ("p2", 1, 1, 1, 0, 0, 0)]
+
+
+def test_many_names_of_one_strength_are_matched_without_comparing_all(spark):
+    drug = lambda i: "drug" + "".join(chr(97 + int(digit)) for digit in str(i))
+    forms = ["TABLET", "CAPSULE", "ORAL TABLET"]
+    names = [(str(i), f"{drug(i // 2)} 5 MG {forms[i % 3]}") for i in range(450)]
+    described = [f"{drug(i)} 5 MG {forms[i % 2]}" for i in range(200, 260)]  # from 225 on no name has the drug
+    current = spark.createDataFrame([(text, text, None) for text in described], "ndc string, nadac_description string, product_rxcui string")
+    found = match_unmapped_codes(current, spark.createDataFrame(names, "product_rxcui string, name string")).collect()
+
+    words = {text: set(text.upper().split()) for text in [*described, *(name for _, name in names)]}
+    count = Counter(word for _, name in names for word in words[name])
+    weight = lambda some: sum(1 + math.log((len(names) + 1) / (count[word] + 1)) for word in some)
+    expected = set()
+    for text in described:
+        alike = {rxcui: weight(words[text] & words[name]) / weight(words[text] | words[name]) for rxcui, name in names}
+        expected |= {(text, rxcui) for rxcui, value in alike.items() if value >= max(alike.values()) - 1e-9}
+    assert {(r.ndc, r.product_rxcui) for r in found} == expected and len(found) == len(expected)
+
+    weighted = lambda texts, text: spark.createDataFrame(
+        [("5", t, [(word, 1.0) for word in sorted(words[t])]) for t in texts], f"digits string, {text} string, {text}_words array<struct<word string, weight double>>"
+    )
+    named = weighted([name for _, name in names], "name")
+    assert name_matching._sharing_rare_words(weighted(described, "description"), named, name_matching._common_words(named)).count() <= 2 * len(described)
