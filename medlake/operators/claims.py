@@ -53,17 +53,23 @@ def interaction_alerts(claims: DataFrame, ingredients: DataFrame, interactions:
     ``ingredient_rxcui`` of each ``ndc``; ``interactions`` the directed pairs
     ``ingredient_rxcui``, ``interacting_rxcui``.  Returns for each patient and pair
     the first and last such day and how many there are.
+
+    Periods are cut into parts of ``days`` days, so a patient's ingredients meet only
+    those taken at about the same time, however many drugs interact with each.
     """
     periods = periods_of_use(claims, ingredients, days)
     pairs = interactions.select("ingredient_rxcui", "interacting_rxcui").distinct()
-    other = periods.select(
-        "patient", F.col("ingredient_rxcui").alias("interacting_rxcui"), F.col("first_day").alias("other_first"), F.col("last_day").alias("other_last")
+    first, last = F.unix_date("first_day"), F.unix_date("last_day")
+    parts = periods.withColumn("part", F.explode(F.sequence(F.floor(first / days), F.floor(last / days)))).select(
+        "patient", "part", "ingredient_rxcui",
+        F.greatest(first, F.col("part") * days).alias("first"), F.least(last, F.col("part") * days + days - 1).alias("last"),
     )
-    both = periods.join(pairs, "ingredient_rxcui").join(other, ["patient", "interacting_rxcui"]).select(
-        "patient", "ingredient_rxcui", "interacting_rxcui",
-        F.greatest("first_day", "other_first").alias("first_day"), F.least("last_day", "other_last").alias("last_day"),
-    ).where("first_day <= last_day")
-    return both.groupBy("patient", "ingredient_rxcui", "interacting_rxcui").agg(
-        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
-        F.sum(F.datediff("last_day", "first_day") + 1).alias("day_count"),
+    taken = parts.groupBy("patient", "part").agg(F.collect_list(F.struct("ingredient_rxcui", "first", "last")).alias("taken"))
+    both = taken.select("patient", "taken", F.explode("taken").alias("one")).select("patient", "one", F.explode("taken").alias("other")).select(
+        "patient", F.col("one.ingredient_rxcui").alias("ingredient_rxcui"), F.col("other.ingredient_rxcui").alias("interacting_rxcui"),
+        F.greatest("one.first", "other.first").alias("first"), F.least("one.last", "other.last").alias("last"),
+    ).where("first <= last")
+    return both.join(pairs, ["ingredient_rxcui", "interacting_rxcui"]).groupBy("patient", "ingredient_rxcui", "interacting_rxcui").agg(
+        F.date_from_unix_date(F.min("first").cast("int")).alias("first_day"), F.date_from_unix_date(F.max("last").cast("int")).alias("last_day"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("day_count"),
     )

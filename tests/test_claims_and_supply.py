@@ -147,3 +147,13 @@ def test_many_names_of_one_strength_are_matched_without_comparing_all(spark):
     )
     named = weighted([name for _, name in names], "name")
     assert name_matching._sharing_rare_words(weighted(described, "description"), named, name_matching._common_words(named)).count() <= 2 * len(described)
+
+
+def test_interacting_drugs_are_looked_up_only_for_those_taken_together(spark):
+    claims = spark.createDataFrame([(1, "a", DAY), (1, "b", DAY)], "patient long, ndc string, fill_date date")
+    ingredients = spark.createDataFrame([("a", "1"), ("b", "2")], "ndc string, ingredient_rxcui string")
+    interactions = spark.createDataFrame([("1", str(i)) for i in range(2, 500)], "ingredient_rxcui string, interacting_rxcui string")
+    alerts = interaction_alerts(claims, ingredients, interactions)
+    assert rows_of(alerts) == [(1, "1", "2", DAY, day(29), 30)]
+    joins = [line for line in alerts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and sum("interacting_rxcui" in line and " AND " in line for line in joins) == 1
