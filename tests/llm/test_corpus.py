@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from medlake.llm import pseudonyms
+from medlake.llm import pseudonyms, repeated_lines
 from medlake.llm.components import connected_components, pairs_still_apart
 from medlake.llm.decontamination import contamination, without_contaminated
 from medlake.llm.html_blocks import blocks_of
@@ -346,3 +346,8 @@ def test_short_lines_and_lines_without_blanks_repeat_too(spark):
     ]
     found = {r.doc_id: (r.text, r.n_dropped) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("\n12\nका", 2), 3: ("All rights waived", 1)}
+
+
+def test_words_of_all_documents_are_counted(spark):
+    docs = spark.range(40_001).select(F.lit("word").alias("text"), F.xxhash64("id").alias("text_hash"))
+    assert repeated_lines._word_counts(docs) == {"word": 40_001}
