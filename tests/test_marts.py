@@ -129,3 +129,20 @@ def test_conform_source(spark):
     df = spark.createDataFrame([("1234-5678-90", "2.50", "x"), ("bad", "n/a", "y")], "NDC string, Price string, other string")
     out = conform_source(df, {"ndc": "NDC", "price": "Price"}, ndc_column="NDC", types={"price": "decimal(10,2)"}).collect()
     assert [tuple(r) for r in out] == [("1234-5678-90", Decimal("2.50"), "01234567890"), ("bad", None, None)]
+
+
+def test_large_tables_are_exported_in_several_files(spark, data_root, monkeypatch, tmp_path):
+    from medlake.plans import marts
+
+    listed = spark.createDataFrame([("nadac_prices", True)], "table_name string, has_data boolean")
+    monkeypatch.setattr(marts.quality_jobs, "data_availability", lambda spark, folder: listed)
+    folder = os.path.join(data_root, "sf0.01")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        exported = marts.export_populated_tables(spark, folder, str(tmp_path)).first()
+    finally:
+        spark.conf.set(size, before)
+    assert exported.row_count == spark.read.parquet(os.path.join(folder, "nadac_prices.parquet")).count()
+    assert len(list((tmp_path / "nadac_prices").glob("part-*.csv"))) > 1
