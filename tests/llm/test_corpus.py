@@ -24,7 +24,7 @@ from medlake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from medlake.llm.quality import of_good_quality, quality_scores
 from medlake.llm.repeated_lines import without_repeated_lines
 from medlake.llm.search import terms_of, top_documents
-from medlake.llm.token_files import read_token_files, write_token_files
+from medlake.llm.token_files import _latin_parts, read_token_files, write_token_files
 from medlake.llm.toxicity import toxicity_features, toxicity_scores
 
 COLUMNS = "doc_id long, text string, source string, n long"
@@ -192,6 +192,17 @@ def test_token_files_read_back_what_was_encoded(spark, docs, tmp_path):
     assert [tuple(row) for row in found] == expected
 
 
+def test_words_that_differ_in_case_and_punctuation_are_cut_alike():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cut, whole = _latin_parts(path), tokenizers.Tokenizer.from_file(path)
+    assert cut("Dose,") == ["dose", ","] and cut("(DOSE)") == ["(", "dose", ")"]
+    assert cut("x<|endoftext|>") is None and cut("доза") is None and cut("a\x1fb") is None
+    for word in ["it's", "I'LLs", "12.5%", "Größe!", "É_é", "½µg", "'RE''", ""]:
+        ids = [token.id for part in cut(word) for token in whole.model.tokenize(part)]
+        assert ids == whole.encode(word, add_special_tokens=False).ids, word
+
+
 def test_models_find_held_out_labels(spark):
     """Texts are made up: bad ones repeat a word, toxic ones hold an insult or an invented word."""
     rng = random.Random(5)
