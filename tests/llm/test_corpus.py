@@ -362,3 +362,19 @@ def test_short_lines_and_lines_without_blanks_repeat_too(spark):
 def test_words_of_all_documents_are_counted(spark):
     docs = spark.range(40_001).select(F.lit("word").alias("text"), F.xxhash64("id").alias("text_hash"))
     assert repeated_lines._word_counts(docs) == {"word": 40_001}
+
+
+def test_words_are_cut_alike_in_all_scripts():
+    """Every letter of Latin-1 and some beyond it, each between signs that are no letters."""
+    letters = [chr(i) for i in range(0x250) if chr(i).isalpha()]
+    for text in ("1".join(letters[:40]), "²".join(letters[:110]), "_".join(letters), "Straße№5 ÀÉ\x85x¼y"):
+        assert repeated_lines._words(text) == repeated_lines._LETTERS.findall(text.lower())
+
+
+def test_rare_words_have_smaller_codes():
+    """Codes rank by count first, and frequent words keep theirs whatever other words a line has."""
+    hashes = repeated_lines._hashes(["often", "seldom", "never", "never"])
+    known = np.sort(hashes[:2])
+    count = np.array([9 if h == hashes[0] else 2 for h in known] + [0], dtype="uint64")
+    codes = repeated_lines._codes(hashes, known, count)
+    assert (codes >> np.uint64(40)).tolist() == [9, 2, 0, 0] and codes[2] == codes[3]
