@@ -148,3 +148,14 @@ def test_stream_of_releases_ends_equal_to_batch(spark):
     job.run()
     expected = sorted(tuple(r) for r in pricing.price_history(df).collect())
     assert sorted(tuple(r) for r in job.published().collect()) == expected
+
+
+def test_large_surveys_are_compared_in_more_tasks(spark, monkeypatch):
+    """Made-up lines, each twice; more tasks than shuffles have by default share them."""
+    monkeypatch.setattr(pricing, "LINES_COMPARED_AT_ONCE", 20)
+    prices = spark.range(300).selectExpr(*[
+        f"{"date_add(date'2025-01-01', cast(id % 150 AS int))" if name.endswith('date') else 'id % 150'} AS {name}" for name in pricing.SNAPSHOT_COLUMNS
+    ])
+    rows = pricing.price_snapshots(prices).select("ndc", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(row.ndc) for row in rows) == list(range(150))
+    assert len({row.task for row in rows}) > 8
