@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from medlake.llm import shared_passages as module
@@ -43,3 +44,10 @@ def test_equal_to_brute_force(spark, monkeypatch, at_once, frequent):
 
 def test_no_documents(spark):
     assert without_shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_with_only_a_common_phrase_are_not_compared():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghij", k=100)) + " in the presence of " + "".join(rng.choices("abcdefghij", k=100)) for _ in range(50)]
+    anchors = [set(module.cut(np.frombuffer(text.encode(), "uint8"), np.array([0, len(text)]))[3].tolist()) for text in texts]
+    assert sum(map(len, anchors)) == len(set.union(*anchors))
