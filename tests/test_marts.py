@@ -146,3 +146,19 @@ def test_large_tables_are_exported_in_several_files(spark, data_root, monkeypatc
         spark.conf.set(size, before)
     assert exported.row_count == spark.read.parquet(os.path.join(folder, "nadac_prices.parquet")).count()
     assert len(list((tmp_path / "nadac_prices").glob("part-*.csv"))) > 1
+
+
+def test_marts_are_built_at_the_same_time(spark, monkeypatch, tmp_path):
+    import threading
+
+    from medlake.plans import marts
+
+    both_begun = threading.Barrier(2, timeout=60)
+
+    def mart(session, folder):
+        both_begun.wait()
+        return session.createDataFrame([(folder,)], "code string")
+
+    monkeypatch.setattr(marts, "MARTS", {"first": mart, "second": mart})
+    built = marts.build_marts(spark, "any", str(tmp_path)).collect()
+    assert [tuple(row) for row in built] == [("first", 1), ("second", 1)]
